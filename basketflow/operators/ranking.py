@@ -33,9 +33,6 @@ from basketflow.session import default_parallelism, ensure_checkpoint_dir
 BROADCAST_LOOKUP_ROWS = 500_000
 
 _RANGE = "_bf_range"
-_OFFSET = "_bf_offset"
-_WITHIN = "_bf_within"
-_WEIGHT = "_bf_weight"
 
 
 def _cols(cols) -> list[Column]:
@@ -48,42 +45,47 @@ def prefix_sums(
     out: str,
     weight: str | None = None,
     partitions: int | None = None,
+    extra: dict[str, str | None] | None = None,
 ) -> DataFrame:
     """Add ``out``: the sum of ``weight`` (1 per row if None) over all rows before this one.
 
-    Rows are ordered by ``order_cols`` ascending, NULLs first.  Rows with equal
-    keys get consecutive sums in an arbitrary order, so pass a unique key when
-    the order of ties matters.  The result is checkpointed once and reused.
+    Rows are ordered by ``order_cols`` (names ascending, or sort Columns),
+    NULLs first.  Rows with equal keys get consecutive sums in an arbitrary
+    order, so pass a unique key when the order of ties matters.  ``extra``
+    maps further output names to weights, summed in the same pass.  Integer
+    weights give long sums; decimal weights give exact decimal sums.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n_ranges = partitions or default_parallelism(spark)
     order = _cols(order_cols)
-    w = F.lit(1).cast("long") if weight is None else F.col(weight)
+    outputs = {out: weight, **(extra or {})}
+    weights = {f"_bf_w{i}": (F.lit(1).cast("long") if w is None else F.col(w)) for i, w in enumerate(outputs.values())}
+    ranged = df
+    for name, w in weights.items():
+        ranged = ranged.withColumn(name, w)
     ranged = (
-        df.withColumn(_WEIGHT, w)
-        .repartitionByRange(n_ranges, *order)
+        ranged.repartitionByRange(n_ranges, *order)
         .withColumn(_RANGE, F.spark_partition_id())
         .checkpoint(eager=True)
     )
-    sizes = ranged.groupBy(_RANGE).agg(F.sum(_WEIGHT).alias("_bf_size"))
+    sizes = ranged.groupBy(_RANGE).agg(*[F.sum(w).alias(f"{w}_size") for w in weights])
     # One row per range: a global window over them is cheap and bounded.
+    before = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         _RANGE,
-        F.coalesce(
-            F.sum("_bf_size").over(
-                Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias(_OFFSET),
+        *[F.coalesce(F.sum(f"{w}_size").over(before), F.lit(0)).alias(f"{w}_offset") for w in weights],
     )
     within = Window.partitionBy(_RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        ranged.withColumn(_WITHIN, F.coalesce(F.sum(_WEIGHT).over(within), F.lit(0)))
-        .join(F.broadcast(offsets), _RANGE)
-        .withColumn(out, (F.col(_OFFSET) + F.col(_WITHIN)).cast("long"))
-        .drop(_RANGE, _OFFSET, _WITHIN, _WEIGHT)
-    )
+    result = ranged
+    for w in weights:
+        result = result.withColumn(f"{w}_within", F.coalesce(F.sum(w).over(within), F.lit(0)))
+    result = result.join(F.broadcast(offsets), _RANGE)
+    for (name, _), w in zip(outputs.items(), weights):
+        total = F.col(f"{w}_offset") + F.col(f"{w}_within")
+        result = result.withColumn(name, total if outputs[name] is not None else total.cast("long"))
+    drop = [_RANGE] + [c for w in weights for c in (w, f"{w}_offset", f"{w}_within")]
+    return result.drop(*drop)
 
 
 def row_positions(df: DataFrame, order_cols: list, out: str = "position") -> DataFrame:
@@ -104,13 +106,13 @@ def group_positions(
     ranked = prefix_sums(df, [*group_cols, *order_cols], "_bf_before")
     starts = ranked.groupBy(*group_cols).agg(F.min("_bf_before").alias("_bf_start"))
     return (
-        _join_lookup(ranked, starts, group_cols)
+        join_lookup(ranked, starts, group_cols)
         .withColumn(out, F.col("_bf_before") - F.col("_bf_start") + 1)
         .drop("_bf_before", "_bf_start")
     )
 
 
-def _join_lookup(df: DataFrame, lookup: DataFrame, keys: list[str], rows: int | None = None) -> DataFrame:
+def join_lookup(df: DataFrame, lookup: DataFrame, keys: list[str], rows: int | None = None) -> DataFrame:
     """Left-join a table unique on ``keys``, broadcasting it only when its size is known small.
 
     Keys are compared null-safely, so a NULL group finds its own lookup row.
@@ -155,7 +157,7 @@ def value_ranks(df: DataFrame, value_col: str, group_cols: list[str] | None = No
     ranked = prefix_sums(counts, [*group_cols, value_col], "_bf_global", weight="count")
     if group_cols:
         starts = ranked.groupBy(*group_cols).agg(F.min("_bf_global").alias("_bf_start"))
-        ranked = _join_lookup(ranked, starts, group_cols).withColumn(
+        ranked = join_lookup(ranked, starts, group_cols).withColumn(
             "before", F.col("_bf_global") - F.col("_bf_start")
         ).drop("_bf_global", "_bf_start")
     else:
@@ -169,7 +171,7 @@ def attach_min_rank(df: DataFrame, ranks: ValueRanks, out: str) -> DataFrame:
     lookup = ranks.table.select(
         *ranks.group_cols, ranks.value_col, (F.col("before") + 1).alias(out)
     )
-    return _join_lookup(df, lookup, [*ranks.group_cols, ranks.value_col], ranks.distinct_rows)
+    return join_lookup(df, lookup, [*ranks.group_cols, ranks.value_col], ranks.distinct_rows)
 
 
 def quantile_bucket(rank: Column, n: Column, q: int = 5) -> Column:

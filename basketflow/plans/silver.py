@@ -91,3 +91,15 @@ WHERE customer_id IS NOT NULL AND NOT isnan(customer_id)
 def with_silver(body: str) -> str:
     """Prefix a reference query with the silver lines as CTE ``silver``."""
     return f"WITH silver AS ({SILVER_LINES_SQL})\n{body}"
+
+# Reference SQL (DuckDB dialect) for the quarantined rows, over retail_lines.
+QUARANTINE_SQL = """
+SELECT source_file, sheet, row_num, invoice, stockcode, quantity, price, customer_id,
+       CASE WHEN customer_id IS NULL OR isnan(customer_id) THEN 'no_customer'
+            WHEN quantity IS NULL OR quantity <= 0 THEN 'bad_quantity'
+            WHEN price IS NULL OR isnan(price) OR price <= 0 THEN 'bad_price'
+            ELSE 'cancelled' END AS reason
+FROM retail_lines
+WHERE NOT (customer_id IS NOT NULL AND NOT isnan(customer_id) AND quantity > 0 AND price > 0 AND NOT isnan(price)
+           AND NOT coalesce(starts_with(invoice, 'C'), false))
+"""

@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketflow.plans import reports, rfm
+from basketflow.plans import customers, products, quality, reports, rfm, sales, silver
 from basketflow.plans.gold import GoldTables
 from basketflow.plans.silver import clean_lines
 from basketflow.sources import tables
@@ -101,3 +101,127 @@ def segment_country_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def segment_revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
     g = gold_tables(spark, folder)
     return reports.segment_revenue_by_month(g.fact_order_line, g.dim_date, g.fact_rfm_customer)
+
+
+def bronze_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze sale lines of the folder, read with their declared schema."""
+    return tables.read_retail_lines(spark, folder)
+
+
+def silver_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return silver.quarantined_lines(bronze_lines(spark, folder))
+
+
+def net_revenue_by_customer(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.net_revenue_by_customer(bronze_lines(spark, folder))
+
+
+def customer_lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_lifetime_summary(silver_lines(spark, folder))
+
+
+def inter_purchase_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.inter_purchase_gaps(silver_lines(spark, folder))
+
+
+def new_vs_returning_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.new_vs_returning_by_month(silver_lines(spark, folder))
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.cohort_retention(silver_lines(spark, folder))
+
+
+def pareto_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.pareto_customers(gold_tables(spark, folder).fact_rfm_customer)
+
+
+def top_customers_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    g = gold_tables(spark, folder)
+    return customers.top_customers_by_country(g.fact_rfm_customer, g.dim_customer)
+
+
+def customer_country_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_country_conflicts(silver_lines(spark, folder))
+
+
+def customer_360(spark: SparkSession, folder: str) -> DataFrame:
+    g = gold_tables(spark, folder)
+    return customers.customer_360(g.silver, g.rfm_with_country)
+
+
+def cancellation_rate_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    return products.cancellation_rate_by_product(bronze_lines(spark, folder))
+
+
+def description_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return products.description_conflicts(silver_lines(spark, folder))
+
+
+def abc_product_classes(spark: SparkSession, folder: str) -> DataFrame:
+    return products.abc_product_classes(silver_lines(spark, folder))
+
+
+def product_monthly_prices(spark: SparkSession, folder: str) -> DataFrame:
+    return products.product_monthly_prices(silver_lines(spark, folder))
+
+
+def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return products.price_outliers(silver_lines(spark, folder))
+
+
+def top_products_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    return products.top_products_by_country(silver_lines(spark, folder))
+
+
+def product_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return products.product_pairs(silver_lines(spark, folder))
+
+
+def product_customer_reach(spark: SparkSession, folder: str) -> DataFrame:
+    return products.product_customer_reach(silver_lines(spark, folder))
+
+
+def invoice_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return products.invoice_summary(silver_lines(spark, folder))
+
+
+def guest_revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.guest_revenue_by_month(bronze_lines(spark, folder))
+
+
+def daily_sales_rolling(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.daily_sales_rolling(silver_lines(spark, folder))
+
+
+def month_over_month_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.month_over_month_by_country(silver_lines(spark, folder))
+
+
+def weekday_hour_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.weekday_hour_sales(silver_lines(spark, folder))
+
+
+def average_order_value_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.average_order_value_by_month(silver_lines(spark, folder))
+
+
+def revenue_rollup_country_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.revenue_rollup_country_quarter(silver_lines(spark, folder))
+
+
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.column_profile(bronze_lines(spark, folder))
+
+
+def duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_lines(bronze_lines(spark, folder))
+
+
+def file_load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.file_load_summary(bronze_lines(spark, folder))
+
+
+def gold_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    g = gold_tables(spark, folder)
+    return quality.gold_reconciliation(g.silver, g)

@@ -45,3 +45,9 @@ def test_customer_metrics(spark, tables_medium):
 def test_gold_query(spark, tables_medium, name):
     df = getattr(queries, name)(spark, tables_medium)
     assert_same(df, tables_medium, gold_sql(GOLD_CASES[name]), ordered=name in ORDERED)
+
+
+def test_quarantine_matches_sql(spark, tables_medium):
+    from basketflow.plans.silver import QUARANTINE_SQL
+
+    assert_same(queries.silver_quarantine(spark, tables_medium), tables_medium, QUARANTINE_SQL)
