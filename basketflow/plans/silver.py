@@ -100,6 +100,6 @@ SELECT source_file, sheet, row_num, invoice, stockcode, quantity, price, custome
             WHEN price IS NULL OR isnan(price) OR price <= 0 THEN 'bad_price'
             ELSE 'cancelled' END AS reason
 FROM retail_lines
-WHERE NOT (customer_id IS NOT NULL AND NOT isnan(customer_id) AND quantity > 0 AND price > 0 AND NOT isnan(price)
-           AND NOT coalesce(starts_with(invoice, 'C'), false))
+WHERE NOT coalesce(customer_id IS NOT NULL AND NOT isnan(customer_id) AND quantity > 0 AND price > 0 AND NOT isnan(price)
+                    AND NOT coalesce(starts_with(invoice, 'C'), false), false)
 """
