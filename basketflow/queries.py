@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketflow.plans import customers, products, quality, reports, rfm, sales, silver
+from basketflow.plans import customers, ingest, products, quality, reports, rfm, sales, silver
 from basketflow.plans.gold import GoldTables
 from basketflow.plans.silver import clean_lines
 from basketflow.sources import tables
@@ -225,3 +225,35 @@ def file_load_summary(spark: SparkSession, folder: str) -> DataFrame:
 def gold_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     g = gold_tables(spark, folder)
     return quality.gold_reconciliation(g.silver, g)
+
+
+def upload_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return tables.read_upload_sheets(spark, folder), tables.read_upload_rows(spark, folder)
+
+
+def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    sheets, rows = upload_tables(spark, folder)
+    return ingest.typed_rows(sheets, rows)
+
+
+def upload_header_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.header_audit(tables.read_upload_sheets(spark, folder))
+
+
+def upload_row_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    sheets, rows = upload_tables(spark, folder)
+    return ingest.row_quarantine(sheets, rows)
+
+
+def bronze_merge_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    sheets, rows = upload_tables(spark, folder)
+    return ingest.merge_uploads(bronze_lines(spark, folder), sheets, rows)
+
+
+def ingest_restart_pending(spark: SparkSession, folder: str) -> DataFrame:
+    sheets, rows = upload_tables(spark, folder)
+    return ingest.pending_rows(sheets, rows, tables.read_ingest_runs(spark, folder))
+
+
+def ingest_run_status(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.run_status(tables.read_upload_sheets(spark, folder), tables.read_ingest_runs(spark, folder))
