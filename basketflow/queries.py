@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketflow.plans import customers, ingest, products, quality, reports, rfm, sales, silver
+from basketflow.plans import customers, ingest, products, quality, refresh, reports, rfm, sales, silver, snapshots
 from basketflow.plans.gold import GoldTables
 from basketflow.plans.silver import clean_lines
 from basketflow.sources import tables
@@ -257,3 +257,30 @@ def ingest_restart_pending(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_run_status(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.run_status(tables.read_upload_sheets(spark, folder), tables.read_ingest_runs(spark, folder))
+
+
+def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the silver and gold layer tables in the session's warehouse."""
+    return refresh.refresh_all(spark, bronze_lines(spark, folder))
+
+
+def row_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh.row_audit(bronze_lines(spark, folder))
+
+
+def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshots.segment_migration(silver_lines(spark, folder))
+
+
+def rfm_monthly_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshots.rfm_monthly_snapshots(silver_lines(spark, folder))
+
+
+def rfm_history_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the default snapshots to a new history folder inside the checkpoint folder."""
+    import uuid
+
+    from basketflow.session import ensure_checkpoint_dir
+
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/rfm_history_{uuid.uuid4().hex}"
+    return snapshots.rfm_history_upsert(silver_lines(spark, folder), path)

@@ -59,29 +59,39 @@ def ensure_layers(spark: SparkSession, layers: tuple[str, ...] = LAYERS) -> list
     return [r[0] for r in spark.sql("SHOW DATABASES").collect()]
 
 
-def write_table(df: DataFrame, name: str, mode: str = "overwrite") -> int:
-    """Write ``df`` as catalog table ``name`` and return the rows written.
+def table_location(spark: SparkSession, name: str, root: str | None = None) -> str:
+    """Folder of layer table ``name`` (``layer.table``): ``<root>/<layer>.db/<table>``.
 
+    ``root`` defaults to the session's warehouse folder.
+    """
+    layer, table = name.split(".")
+    base = (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+    return f"{base}/{layer}.db/{table}"
+
+
+def write_table(df: DataFrame, name: str, mode: str = "overwrite", root: str | None = None) -> int:
+    """Write ``df`` as layer table ``name`` and return the rows written.
+
+    The table is Parquet at a fixed location, registered in the catalog as
+    an external table, so reruns from new sessions replace it in place.
     ``overwrite`` replaces schema and rows.  The row count is observed while
     writing, so the data is not scanned a second time.
     """
     from pyspark.sql import Observation
     from pyspark.sql import functions as F
 
+    spark = df.sparkSession
+    location = table_location(spark, name, root)
     obs = Observation(f"rows_{name.replace('.', '_')}")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    observed.write.mode(mode).format("parquet").saveAsTable(name)
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(location)
     rows = int(obs.get["rows"])
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{location}'")
+    spark.catalog.refreshTable(name)
     log.info("wrote %s (%d rows, %s)", name, rows, mode)
     return rows
 
 
-def drop_and_append(df: DataFrame, name: str) -> int:
-    """Drop table ``name`` if present, then append ``df``: net effect is a replacement."""
-    df.sparkSession.sql(f"DROP TABLE IF EXISTS {name}")
-    return write_table(df, name, mode="append")
-
-
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """All columns of catalog table ``name``."""
     return spark.table(name)
