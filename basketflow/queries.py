@@ -12,7 +12,20 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketflow.plans import customers, ingest, products, quality, refresh, reports, rfm, sales, silver, snapshots
+from basketflow.plans import (
+    approx,
+    customers,
+    ingest,
+    learning,
+    products,
+    quality,
+    refresh,
+    reports,
+    rfm,
+    sales,
+    silver,
+    snapshots,
+)
 from basketflow.plans.gold import GoldTables
 from basketflow.plans.silver import clean_lines
 from basketflow.sources import tables
@@ -284,3 +297,32 @@ def rfm_history_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/rfm_history_{uuid.uuid4().hex}"
     return snapshots.rfm_history_upsert(silver_lines(spark, folder), path)
+
+
+def approx_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_rfm_scores(silver_lines(spark, folder))
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_customers_by_month(silver_lines(spark, folder))
+
+
+def approx_monetary_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_monetary_quantiles(silver_lines(spark, folder))
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.frequent_stock_codes(silver_lines(spark, folder))
+
+
+def customer_sample_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.customer_sample_by_segment(gold_tables(spark, folder).fact_rfm_customer)
+
+
+def kmeans_rfm_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return learning.kmeans_rfm_clusters(rfm.customer_metrics(silver_lines(spark, folder)))
+
+
+def churn_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    scores, _auc = learning.churn_risk_model(silver_lines(spark, folder))
+    return scores
