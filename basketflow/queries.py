@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketflow.plans import (
     approx,
     customers,
+    export,
     ingest,
     learning,
     products,
@@ -326,3 +327,11 @@ def kmeans_rfm_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def churn_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     scores, _auc = learning.churn_risk_model(silver_lines(spark, folder))
     return scores
+
+
+def jdbc_export_gold(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
+    """Export silver and gold over JDBC; by default to an in-memory database inside this JVM."""
+    import uuid
+
+    url = url or f"jdbc:derby:memory:basketflow_{uuid.uuid4().hex};create=true"
+    return export.export_layers(gold_tables(spark, folder), url)
