@@ -3,25 +3,30 @@
 ``Window.orderBy`` with no partition sends every row to one task.  Here a
 global order is split into ranges instead:
 
-1. ``repartitionByRange`` on the full sort key gives ranges of similar size;
-   equal keys always share a range.
-2. The range id is frozen with a reliable ``checkpoint``, because range
-   boundaries come from a sample and could move if the plan ran again.
-3. The total weight of each range (one row per range) is summed into
-   offsets with a window over those few rows, then broadcast.
-4. Inside each range a window partitioned by range id adds the running
-   weight of earlier rows.  Every window partition holds one range.
-
-Ranks with ties ("1 + number of smaller values") first collapse equal values
-with a grouped count, so a value shared by a third of all rows becomes one row
-before any ordering work, and the rank is joined back by value.
+1. ``repartitionByRange`` on the full sort key gives ranges of similar size.
+   Rows with equal keys may get a random tie-breaker so that a key shared by
+   a third of all rows still spreads over many ranges.
+2. Each range is sorted locally and every row gets its index inside the
+   range.  The result is written once to the checkpoint folder and read
+   back ("frozen"): range boundaries come from a sample and the
+   tie-breaker is random, so nothing may be recomputed differently later.
+3. The size of each range (one row per range, read from two narrow
+   columns) is summed into offsets with a window over those few rows and
+   broadcast; position = offset + index.
+
+Weighted running sums ("rows with a smaller value" when each row stands for
+many) use a window partitioned by range id over the frozen table instead of
+the index.  Ranks with ties first collapse equal values with a grouped
+count, so a value shared by a third of all rows becomes one row before any
+ordering work, and the rank is joined back by value.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
-from fractions import Fraction
 from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,12 +38,79 @@ from basketflow.session import default_parallelism, ensure_checkpoint_dir
 BROADCAST_LOOKUP_ROWS = 500_000
 
 _RANGE = "_bf_range"
+_INDEX = "_bf_index"
+_TIE = "_bf_tie"
+_PARTITION_SHIFT = 2**33
 
 
 def _cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
+def freeze(df: DataFrame, label: str = "frozen") -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and read it back, cutting its lineage.
+
+    Unlike an eager ``checkpoint``, the plan runs a single time, so random
+    or sample-based values are computed once.  Files are left in place for
+    the lifetime of the returned DataFrame.
+    """
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _ranged(df: DataFrame, order: list[Column], partitions: int | None, split_ties: bool) -> tuple[DataFrame, list[Column]]:
+    spark = df.sparkSession
+    n_ranges = partitions or default_parallelism(spark)
+    sort = list(order)
+    if split_ties:
+        df = df.withColumn(_TIE, F.rand(17))
+        sort.append(F.col(_TIE))
+    ranged = (
+        df.repartitionByRange(n_ranges, *sort)
+        .sortWithinPartitions(*sort)
+        .withColumn(_RANGE, F.spark_partition_id())
+        .withColumn(
+            _INDEX,
+            F.monotonically_increasing_id() - F.spark_partition_id().cast("long") * F.lit(_PARTITION_SHIFT),
+        )
+    )
+    return ranged, sort
+
+
+def _offsets(frozen: DataFrame, sizes: dict[str, Column]) -> DataFrame:
+    """Per range, the total of each weight over all earlier ranges (one row per range)."""
+    per_range = frozen.groupBy(_RANGE).agg(*[w.alias(f"{name}_size") for name, w in sizes.items()])
+    before = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    return per_range.select(
+        _RANGE,
+        *[F.coalesce(F.sum(f"{name}_size").over(before), F.lit(0)).alias(f"{name}_offset") for name in sizes],
+    )
+
+
+def row_positions(
+    df: DataFrame,
+    order_cols: list,
+    out: str = "position",
+    split_ties: bool = False,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``out`` = 1..n in ``order_cols`` order: a dense row number over the whole table.
+
+    Rows with equal keys take consecutive numbers in an arbitrary order; with
+    ``split_ties`` a random tie-breaker lets a huge group of equal keys span
+    several ranges.  One shuffle, one write, no window over all rows.
+    """
+    ranged, _ = _ranged(df, _cols(order_cols), partitions, split_ties)
+    frozen = freeze(ranged, "positions")
+    offsets = _offsets(frozen, {"rows": F.count(F.lit(1))})
+    result = frozen.join(F.broadcast(offsets), _RANGE).withColumn(
+        out, (F.col("rows_offset") + F.col(_INDEX) + 1).cast("long")
+    )
+    return result.drop(_RANGE, _INDEX, _TIE, "rows_offset")
+
+
 def prefix_sums(
     df: DataFrame,
     order_cols: list,
@@ -55,44 +127,32 @@ def prefix_sums(
     maps further output names to weights, summed in the same pass.  Integer
     weights give long sums; decimal weights give exact decimal sums.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    n_ranges = partitions or default_parallelism(spark)
-    order = _cols(order_cols)
     outputs = {out: weight, **(extra or {})}
+    if all(w is None for w in outputs.values()):
+        ranked = row_positions(df, order_cols, "_bf_pos", partitions=partitions)
+        for name in outputs:
+            ranked = ranked.withColumn(name, F.col("_bf_pos") - 1)
+        return ranked.drop("_bf_pos")
+    order = _cols(order_cols)
     weights = {f"_bf_w{i}": (F.lit(1).cast("long") if w is None else F.col(w)) for i, w in enumerate(outputs.values())}
-    ranged = df
+    with_weights = df
     for name, w in weights.items():
-        ranged = ranged.withColumn(name, w)
-    ranged = (
-        ranged.repartitionByRange(n_ranges, *order)
-        .withColumn(_RANGE, F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-    sizes = ranged.groupBy(_RANGE).agg(*[F.sum(w).alias(f"{w}_size") for w in weights])
-    # One row per range: a global window over them is cheap and bounded.
-    before = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        _RANGE,
-        *[F.coalesce(F.sum(f"{w}_size").over(before), F.lit(0)).alias(f"{w}_offset") for w in weights],
-    )
-    within = Window.partitionBy(_RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    result = ranged
+        with_weights = with_weights.withColumn(name, w)
+    ranged, sort = _ranged(with_weights, order, partitions, split_ties=False)
+    frozen = freeze(ranged, "prefix")
+    offsets = _offsets(frozen, {w: F.sum(w) for w in weights})
+    within = Window.partitionBy(_RANGE).orderBy(_INDEX).rowsBetween(Window.unboundedPreceding, -1)
+    result = frozen
     for w in weights:
         result = result.withColumn(f"{w}_within", F.coalesce(F.sum(w).over(within), F.lit(0)))
     result = result.join(F.broadcast(offsets), _RANGE)
-    for (name, _), w in zip(outputs.items(), weights):
+    for (name, given), w in zip(outputs.items(), weights):
         total = F.col(f"{w}_offset") + F.col(f"{w}_within")
-        result = result.withColumn(name, total if outputs[name] is not None else total.cast("long"))
-    drop = [_RANGE] + [c for w in weights for c in (w, f"{w}_offset", f"{w}_within")]
+        result = result.withColumn(name, total if given is not None else total.cast("long"))
+    drop = [_RANGE, _INDEX] + [c for w in weights for c in (w, f"{w}_offset", f"{w}_within")]
     return result.drop(*drop)
 
 
-def row_positions(df: DataFrame, order_cols: list, out: str = "position") -> DataFrame:
-    """Add ``out`` = 1..n in ``order_cols`` order (a dense row number over the whole table)."""
-    return prefix_sums(df, order_cols, out).withColumn(out, F.col(out) + 1)
-
-
 def group_positions(
     df: DataFrame, group_cols: list[str], order_cols: list, out: str = "position"
 ) -> DataFrame:
@@ -103,12 +163,12 @@ def group_positions(
     """
     if not group_cols:
         return row_positions(df, order_cols, out)
-    ranked = prefix_sums(df, [*group_cols, *order_cols], "_bf_before")
-    starts = ranked.groupBy(*group_cols).agg(F.min("_bf_before").alias("_bf_start"))
+    ranked = row_positions(df, [*group_cols, *order_cols], "_bf_pos")
+    starts = ranked.groupBy(*group_cols).agg(F.min("_bf_pos").alias("_bf_start"))
     return (
         join_lookup(ranked, starts, group_cols)
-        .withColumn(out, F.col("_bf_before") - F.col("_bf_start") + 1)
-        .drop("_bf_before", "_bf_start")
+        .withColumn(out, F.col("_bf_pos") - F.col("_bf_start") + 1)
+        .drop("_bf_pos", "_bf_start")
     )
 
 
@@ -162,7 +222,7 @@ def value_ranks(df: DataFrame, value_col: str, group_cols: list[str] | None = No
         ).drop("_bf_global", "_bf_start")
     else:
         ranked = ranked.withColumnRenamed("_bf_global", "before")
-    ranked = ranked.checkpoint(eager=True)
+    ranked = freeze(ranked, "value-ranks")
     return ValueRanks(ranked, group_cols, value_col, ranked.count())
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from basketflow.functions.segments import segment_label
 from basketflow.functions.dates import month_start
-from basketflow.operators.ranking import group_positions
+from basketflow.operators.ranking import freeze, group_positions
 from basketflow.plans import rfm
 from basketflow.session import ensure_checkpoint_dir
 
@@ -34,7 +34,7 @@ def approx_rfm_scores(silver: DataFrame, accuracy: int = ACCURACY) -> DataFrame:
     frequencies are still split by customer id as in the exact scores.
     """
     ensure_checkpoint_dir(silver.sparkSession)
-    metrics = rfm.customer_metrics(silver).checkpoint(eager=True)
+    metrics = freeze(rfm.customer_metrics(silver), "metrics")
     bounds = metrics.agg(F.min("customer_id").alias("lo"), F.max("customer_id").alias("hi")).first()
     lo, hi = bounds["lo"] or 0, bounds["hi"] or 0
     proxy = F.col("frequency") + (F.col("customer_id") - F.lit(lo)) / F.lit(float(hi - lo + 1))

@@ -44,6 +44,15 @@ class GoldTables:
     def fact_order_line(self) -> DataFrame:
         return star.fact_order_line(self.silver, self.dim_product, self.dim_date)
 
+    @cached_property
+    def order_lines(self) -> DataFrame:
+        """The line fact without its line id, for reports that only aggregate lines.
+
+        It is a lazy join of silver with the two dimensions, so Catalyst prunes
+        it to the columns a report uses.
+        """
+        return star.fact_columns(star.keyed_lines(self.silver, self.dim_product, self.dim_date))
+
     @cached_property
     def snapshot_date_id(self) -> int:
         return star.snapshot_date_id(self.dim_date, self.snapshot_date)

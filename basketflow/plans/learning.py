@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.functions.dates import add_one_day, elapsed_days
-from basketflow.plans import rfm
+from basketflow.operators.ranking import freeze
 from basketflow.session import ensure_checkpoint_dir
 
 FEATURES = ("f_recency", "f_frequency", "f_monetary")
@@ -71,7 +71,7 @@ def kmeans_rfm_clusters(
     nearer to any customer.
     """
     ensure_checkpoint_dir(metrics.sparkSession)
-    points = standardized_log_rfm(metrics).checkpoint(eager=True)
+    points = freeze(standardized_log_rfm(metrics), "features")
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(points)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="features").fit(vectors)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
@@ -80,7 +80,7 @@ def kmeans_rfm_clusters(
         means = assigned.groupBy("cluster").agg(*[F.avg(f).alias(f) for f in FEATURES]).collect()
         by_id = {r["cluster"]: [r[f] for f in FEATURES] for r in means}
         new_centers = [by_id.get(j, centers[j]) for j in range(len(centers))]
-        reassigned = _assign(points, new_centers).checkpoint(eager=True)
+        reassigned = freeze(_assign(points, new_centers), "clusters")
         moved = (
             assigned.select("customer_id", F.col("cluster").alias("_old"))
             .join(reassigned.select("customer_id", "cluster"), "customer_id")
@@ -139,7 +139,7 @@ def churn_risk_model(silver: DataFrame, horizon_days: int = 90, seed: int = 7, t
     under the ROC curve on held-out customers.
     """
     ensure_checkpoint_dir(silver.sparkSession)
-    train_all = churn_training_set(silver, horizon_days).checkpoint(eager=True)
+    train_all = freeze(churn_training_set(silver, horizon_days), "churn-train")
     train, test = train_all.randomSplit([1 - test_share, test_share], seed=seed)
     inputs = [f"l_{c}" for c in FEATURE_COLUMNS]
     pipeline = Pipeline(

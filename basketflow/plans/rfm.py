@@ -81,7 +81,7 @@ def score_metrics(
     group_cols = list(group_cols or [])
     spark = metrics.sparkSession
     ensure_checkpoint_dir(spark)
-    base = metrics.checkpoint(eager=True)
+    base = ranking.freeze(metrics, "metrics")
 
     sizes = base.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("_n"),

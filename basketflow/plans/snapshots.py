@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.functions.segments import SEGMENTS
+from basketflow.operators.ranking import freeze
 from basketflow.plans import rfm
 
 AS_OF = "as_of"
@@ -119,7 +120,7 @@ def rfm_history_upsert(
 ) -> DataFrame:
     """Apply dated snapshots in order to a history table and return the final history."""
     scores = as_of_scores(silver, list(dates), on_duplicate_edges="drop").withColumnRenamed(AS_OF, "snapshot_date")
-    scores = scores.checkpoint(eager=True)
+    scores = freeze(scores, "as-of-scores")
     for d in dates:
         upsert_history(scores.where(F.col("snapshot_date") == F.lit(d)), history_path)
     spark = silver.sparkSession

@@ -14,11 +14,6 @@ from pyspark.sql import functions as F
 
 from basketflow.operators import modal, ranking
 
-# Rows of a group of full copies are exploded in chunks of this many, so a
-# group holding a third of all lines still spreads over many tasks.
-COPY_CHUNK = 100_000
-
-
 def utc_today() -> dt.date:
     """The run's snapshot date by default: today's UTC date, taken once."""
     return dt.datetime.now(dt.timezone.utc).date()
@@ -86,42 +81,32 @@ def snapshot_date_id(dim_dates: DataFrame, snapshot_date: dt.date) -> int:
 def number_lines(silver: DataFrame) -> DataFrame:
     """Add ``order_line_id`` = 1..n in (source_file, sheet, row_num) order.
 
-    Rows repeated in full share their lineage; they are collapsed to one row
-    with a copy count, the distinct rows are ordered, and each copy is given
-    back with consecutive ids.
+    Rows repeated in full share their lineage and take consecutive ids in
+    any order; a random tie-breaker lets a very large group of copies span
+    several ranges instead of one task.
     """
-    lineage = ["source_file", "sheet", "row_num"]
-    others = [c for c in silver.columns if c not in lineage]
-    distinct = silver.groupBy(*lineage).agg(
-        *[F.first(c).alias(c) for c in others], F.count(F.lit(1)).alias("_copies")
-    )
-    based = ranking.prefix_sums(distinct, lineage, "_before", weight="_copies")
-    chunks = based.withColumn(
-        "_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / COPY_CHUNK).cast("long")))
-    )
-    first_id = F.col("_before") + F.col("_chunk") * COPY_CHUNK + 1
-    last_id = F.col("_before") + F.least(F.col("_copies"), (F.col("_chunk") + 1) * COPY_CHUNK)
-    return chunks.select(
-        *silver.columns,
-        F.explode(F.sequence(first_id, last_id)).alias("order_line_id"),
+    return ranking.row_positions(
+        silver, ["source_file", "sheet", "row_num"], out="order_line_id", split_ties=True
     )
 
 
-def fact_order_line(silver: DataFrame, products: DataFrame, dates_dim: DataFrame) -> DataFrame:
-    """One keyed row per silver line with product and date surrogate keys.
+def keyed_lines(silver: DataFrame, products: DataFrame, dates_dim: DataFrame) -> DataFrame:
+    """Silver lines with their product and date surrogate keys (no line id).
 
-    Both dimensions are joined by key: the date dimension is one row per day
-    and is broadcast; the product dimension is left to AQE, which broadcasts
-    it while small and otherwise shuffles.
+    The date dimension is one row per day and is broadcast; the product
+    dimension is left to AQE, which broadcasts it while it is small and
+    otherwise shuffles.
     """
-    numbered = number_lines(silver)
     product_keys = products.select(F.col("stock_code").alias("stockcode"), "product_id")
     date_keys = dates_dim.select(F.col("full_date").alias("_day"), F.col("date_id").alias("invoice_date_id"))
-    joined = numbered.join(product_keys, "stockcode", "left").join(
-        F.broadcast(date_keys), F.to_date(numbered["invoicedate"]) == F.col("_day"), "left"
-    )
-    return joined.select(
-        F.col("order_line_id").cast("long"),
+    return silver.join(product_keys, "stockcode", "left").join(
+        F.broadcast(date_keys), F.to_date(silver["invoicedate"]) == F.col("_day"), "left"
+    ).drop("_day")
+
+
+def fact_columns(lines: DataFrame) -> DataFrame:
+    """The line fact's columns, led by ``order_line_id`` when the lines are numbered."""
+    columns = [
         F.col("invoice").alias("invoice_no"),
         "customer_id",
         "product_id",
@@ -129,7 +114,15 @@ def fact_order_line(silver: DataFrame, products: DataFrame, dates_dim: DataFrame
         "quantity",
         F.col("price").alias("unit_price"),
         F.col("total_price").alias("line_total"),
-    )
+    ]
+    if "order_line_id" in lines.columns:
+        columns.insert(0, F.col("order_line_id").cast("long"))
+    return lines.select(*columns)
+
+
+def fact_order_line(silver: DataFrame, products: DataFrame, dates_dim: DataFrame) -> DataFrame:
+    """One keyed row per silver line with product and date surrogate keys and a dense line id."""
+    return fact_columns(keyed_lines(number_lines(silver), products, dates_dim))
 
 
 # Reference SQL (DuckDB dialect) over CTE ``silver``; the snapshot date is
