@@ -172,10 +172,13 @@ def group_positions(
     )
 
 
-def join_lookup(df: DataFrame, lookup: DataFrame, keys: list[str], rows: int | None = None) -> DataFrame:
+def join_lookup(
+    df: DataFrame, lookup: DataFrame, keys: list[str], rows: int | None = None, null_safe: bool = True
+) -> DataFrame:
     """Left-join a table unique on ``keys``, broadcasting it only when its size is known small.
 
-    Keys are compared null-safely, so a NULL group finds its own lookup row.
+    With ``null_safe`` keys are compared null-safely, so a NULL group finds
+    its own lookup row; otherwise a NULL key matches nothing.
     """
     if rows is None:
         rows = lookup.count()
@@ -187,7 +190,7 @@ def join_lookup(df: DataFrame, lookup: DataFrame, keys: list[str], rows: int | N
         right = F.broadcast(right)
     cond = None
     for k, r in renamed.items():
-        c = df[k].eqNullSafe(right[r])
+        c = df[k].eqNullSafe(right[r]) if null_safe else df[k] == right[r]
         cond = c if cond is None else cond & c
     return df.join(right, cond, "left").drop(*renamed.values())
 

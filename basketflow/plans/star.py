@@ -25,8 +25,11 @@ def dim_customer(silver: DataFrame) -> DataFrame:
 
 
 def dim_product(silver: DataFrame) -> DataFrame:
-    """One numbered row per described stock code with its most frequent description."""
-    described = silver.where(F.col("description").isNotNull())
+    """One numbered row per described stock code with its most frequent description.
+
+    A line without a stock code names no product, so it adds no row.
+    """
+    described = silver.where(F.col("description").isNotNull() & F.col("stockcode").isNotNull())
     modal_desc = modal.modal_value(described, ["stockcode"], "description")
     numbered = ranking.row_positions(modal_desc, ["stockcode"], out="product_id")
     return numbered.select(
@@ -140,7 +143,7 @@ dim_product AS (
     SELECT stockcode, description,
            row_number() OVER (PARTITION BY stockcode ORDER BY cnt DESC, description) AS rn
     FROM (SELECT stockcode, description, count(*) AS cnt FROM silver
-          WHERE description IS NOT NULL GROUP BY stockcode, description))
+          WHERE description IS NOT NULL AND stockcode IS NOT NULL GROUP BY stockcode, description))
   WHERE rn = 1),
 sale_dates AS (
   SELECT CAST(row_number() OVER (ORDER BY full_date) AS BIGINT) AS date_id, full_date
