@@ -63,10 +63,20 @@ def removal_reason(prefix: str = CANCELLATION_PREFIX) -> Column:
 
 
 def is_valid_sale(prefix: str = CANCELLATION_PREFIX) -> Column:
+    """Filter condition keeping valid sales.
+
+    Written as plain comparisons so that Parquet receives them as pushed
+    filters (a NULL comparison drops the row in a filter, as required); only
+    the cancellation test needs its NULL made explicit, since a NULL invoice
+    stays.
+    """
+    c, q, p = F.col("customer_id"), F.col("quantity"), F.col("price")
     return (
-        has_customer()
-        & positive_quantity()
-        & positive_price()
+        c.isNotNull()
+        & ~F.isnan(c)
+        & (q > 0)
+        & (p > 0)
+        & ~F.isnan(p)
         & ~is_cancellation(prefix=prefix)
     )
 

@@ -19,6 +19,17 @@ from basketflow.operators.ranking import DuplicateEdgesError
 from basketflow.session import ensure_checkpoint_dir
 
 QUINTILES = 5
+_METRIC = "_bf_metric"
+_VALUE = "_bf_value"
+
+
+def _attach_rank(df: DataFrame, ranks: ranking.ValueRanks, group_cols: list[str], metric: str, out: str) -> DataFrame:
+    """Add ``out`` = 1 + customers of the group with a smaller ``metric``; NULL for NULL."""
+    lookup = ranks.table.where(F.col(_METRIC) == F.lit(metric)).select(
+        *group_cols, F.col(_VALUE).alias("_bf_key"), (F.col("before") + 1).alias(out)
+    )
+    keyed = df.withColumn("_bf_key", F.col(metric).cast("decimal(38,4)"))
+    return ranking.join_lookup(keyed, lookup, [*group_cols, "_bf_key"], ranks.distinct_rows).drop("_bf_key")
 
 
 def customer_aggregates(silver: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
@@ -87,15 +98,20 @@ def score_metrics(
         F.count(F.lit(1)).alias("_n"),
         F.count("recency").alias("_n_recency"),
     )
-    recency_ranks = ranking.value_ranks(base, "recency", group_cols)
-    monetary_ranks = ranking.value_ranks(base, "monetary", group_cols)
+    # Recency and monetary are ranked in one pass over a stacked
+    # (metric, value) table; each metric is its own ranking group.
+    stacked = base.select(
+        *group_cols, F.lit("recency").alias(_METRIC), F.col("recency").cast("decimal(38,4)").alias(_VALUE)
+    ).unionByName(
+        base.select(*group_cols, F.lit("monetary").alias(_METRIC), F.col("monetary").cast("decimal(38,4)").alias(_VALUE))
+    )
+    ranks = ranking.value_ranks(stacked, _VALUE, [*group_cols, _METRIC])
 
     if on_duplicate_edges != "allow":
-        bad = ranking.duplicate_edge_groups(
-            recency_ranks, sizes.select(*group_cols, F.col("_n_recency").alias("n")), q
-        ) | ranking.duplicate_edge_groups(
-            monetary_ranks, sizes.select(*group_cols, F.col("_n").alias("n")), q
+        metric_sizes = sizes.select(*group_cols, F.lit("recency").alias(_METRIC), F.col("_n_recency").alias("n")).unionByName(
+            sizes.select(*group_cols, F.lit("monetary").alias(_METRIC), F.col("_n").alias("n"))
         )
+        bad = {key[:-1] for key in ranking.duplicate_edge_groups(ranks, metric_sizes, q)}
         if bad:
             if on_duplicate_edges == "raise":
                 raise DuplicateEdgesError(
@@ -111,8 +127,8 @@ def score_metrics(
     scored = ranking.group_positions(
         base, group_cols, [F.col("frequency"), F.col("customer_id")], out="_f_pos"
     )
-    scored = ranking.attach_min_rank(scored, recency_ranks, "_r_rank")
-    scored = ranking.attach_min_rank(scored, monetary_ranks, "_m_rank")
+    scored = _attach_rank(scored, ranks, group_cols, "recency", "_r_rank")
+    scored = _attach_rank(scored, ranks, group_cols, "monetary", "_m_rank")
     if group_cols:
         scored = scored.join(F.broadcast(sizes), group_cols)
     else:

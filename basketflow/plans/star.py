@@ -93,18 +93,26 @@ def number_lines(silver: DataFrame) -> DataFrame:
     )
 
 
-def keyed_lines(silver: DataFrame, products: DataFrame, dates_dim: DataFrame) -> DataFrame:
+def keyed_lines(silver: DataFrame, products: DataFrame | None, dates_dim: DataFrame | None) -> DataFrame:
     """Silver lines with their product and date surrogate keys (no line id).
 
     The date dimension is one row per day and is broadcast; the product
     dimension is left to AQE, which broadcasts it while it is small and
-    otherwise shuffles.
+    otherwise shuffles.  A dimension passed as None gives a NULL key column
+    and no join.
     """
-    product_keys = products.select(F.col("stock_code").alias("stockcode"), "product_id")
-    date_keys = dates_dim.select(F.col("full_date").alias("_day"), F.col("date_id").alias("invoice_date_id"))
-    return silver.join(product_keys, "stockcode", "left").join(
-        F.broadcast(date_keys), F.to_date(silver["invoicedate"]) == F.col("_day"), "left"
-    ).drop("_day")
+    lines = silver
+    if products is not None:
+        product_keys = products.select(F.col("stock_code").alias("stockcode"), "product_id")
+        lines = lines.join(product_keys, "stockcode", "left")
+    else:
+        lines = lines.withColumn("product_id", F.lit(None).cast("long"))
+    if dates_dim is not None:
+        date_keys = dates_dim.select(F.col("full_date").alias("_day"), F.col("date_id").alias("invoice_date_id"))
+        lines = lines.join(F.broadcast(date_keys), F.to_date(lines["invoicedate"]) == F.col("_day"), "left").drop("_day")
+    else:
+        lines = lines.withColumn("invoice_date_id", F.lit(None).cast("long"))
+    return lines
 
 
 def fact_columns(lines: DataFrame) -> DataFrame:

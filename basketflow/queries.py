@@ -71,17 +71,17 @@ def rfm_with_country(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_by_country(spark: SparkSession, folder: str) -> DataFrame:
     g = gold_tables(spark, folder)
-    return reports.sales_by_country(g.order_lines, g.dim_customer)
+    return reports.sales_by_country(g.order_lines(), g.dim_customer)
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
     g = gold_tables(spark, folder)
-    return reports.top_products(g.order_lines, g.dim_product)
+    return reports.top_products(g.order_lines(products=True), g.dim_product)
 
 
 def sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
     g = gold_tables(spark, folder)
-    return reports.sales_by_month(g.order_lines, g.dim_date)
+    return reports.sales_by_month(g.order_lines(dates=True), g.dim_date)
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,7 +114,7 @@ def segment_country_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
     g = gold_tables(spark, folder)
-    return reports.segment_revenue_by_month(g.order_lines, g.dim_date, g.fact_rfm_customer)
+    return reports.segment_revenue_by_month(g.order_lines(dates=True), g.dim_date, g.fact_rfm_customer)
 
 
 def bronze_lines(spark: SparkSession, folder: str) -> DataFrame:
