@@ -30,6 +30,7 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from basketflow.session import default_parallelism, ensure_checkpoint_dir
 
@@ -79,14 +80,29 @@ def _ranged(df: DataFrame, order: list[Column], partitions: int | None, split_ti
     return ranged, sort
 
 
-def _offsets(frozen: DataFrame, sizes: dict[str, Column]) -> DataFrame:
-    """Per range, the total of each weight over all earlier ranges (one row per range)."""
-    per_range = frozen.groupBy(_RANGE).agg(*[w.alias(f"{name}_size") for name, w in sizes.items()])
-    before = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    return per_range.select(
-        _RANGE,
-        *[F.coalesce(F.sum(f"{name}_size").over(before), F.lit(0)).alias(f"{name}_offset") for name in sizes],
-    )
+def _offsets(frozen: DataFrame, sizes: dict[str, Column]) -> tuple[DataFrame, dict]:
+    """Per range, the total of each weight over all earlier ranges, and the grand totals.
+
+    There is one row per range, so the sizes are collected (a bounded,
+    partition-count-sized result) and the running totals are added up
+    exactly on the driver, then broadcast back as a small table.
+    """
+    per_range = frozen.groupBy(_RANGE).agg(*[w.alias(name) for name, w in sizes.items()])
+    rows = sorted(per_range.collect(), key=lambda r: r[_RANGE])
+    zero = {
+        name: Decimal(0) if isinstance(per_range.schema[name].dataType, T.DecimalType) else 0 for name in sizes
+    }
+    running = dict(zero)
+    out = []
+    for r in rows:
+        out.append((r[_RANGE], *[running[name] for name in sizes]))
+        for name in sizes:
+            running[name] = running[name] + (r[name] if r[name] is not None else zero[name])
+    fields = [f"{_RANGE} int"] + [
+        f"{name}_offset {per_range.schema[name].dataType.simpleString()}" for name in sizes
+    ]
+    spark = frozen.sparkSession
+    return spark.createDataFrame(out, ", ".join(fields)), running
 
 
 def row_positions(
@@ -104,7 +120,7 @@ def row_positions(
     """
     ranged, _ = _ranged(df, _cols(order_cols), partitions, split_ties)
     frozen = freeze(ranged, "positions")
-    offsets = _offsets(frozen, {"rows": F.count(F.lit(1))})
+    offsets, _ = _offsets(frozen, {"rows": F.count(F.lit(1))})
     result = frozen.join(F.broadcast(offsets), _RANGE).withColumn(
         out, (F.col("rows_offset") + F.col(_INDEX) + 1).cast("long")
     )
@@ -127,12 +143,24 @@ def prefix_sums(
     maps further output names to weights, summed in the same pass.  Integer
     weights give long sums; decimal weights give exact decimal sums.
     """
+    return _prefix_sums(df, order_cols, out, weight, partitions, extra)[0]
+
+
+def _prefix_sums(
+    df: DataFrame,
+    order_cols: list,
+    out: str,
+    weight: str | None = None,
+    partitions: int | None = None,
+    extra: dict[str, str | None] | None = None,
+) -> tuple[DataFrame, int | None]:
+    """``prefix_sums`` that also returns the number of rows when it is known."""
     outputs = {out: weight, **(extra or {})}
     if all(w is None for w in outputs.values()):
         ranked = row_positions(df, order_cols, "_bf_pos", partitions=partitions)
         for name in outputs:
             ranked = ranked.withColumn(name, F.col("_bf_pos") - 1)
-        return ranked.drop("_bf_pos")
+        return ranked.drop("_bf_pos"), None
     order = _cols(order_cols)
     weights = {f"_bf_w{i}": (F.lit(1).cast("long") if w is None else F.col(w)) for i, w in enumerate(outputs.values())}
     with_weights = df
@@ -140,7 +168,7 @@ def prefix_sums(
         with_weights = with_weights.withColumn(name, w)
     ranged, sort = _ranged(with_weights, order, partitions, split_ties=False)
     frozen = freeze(ranged, "prefix")
-    offsets = _offsets(frozen, {w: F.sum(w) for w in weights})
+    offsets, totals = _offsets(frozen, {w: F.sum(w) for w in weights} | {"_bf_rows": F.count(F.lit(1))})
     within = Window.partitionBy(_RANGE).orderBy(_INDEX).rowsBetween(Window.unboundedPreceding, -1)
     result = frozen
     for w in weights:
@@ -149,8 +177,8 @@ def prefix_sums(
     for (name, given), w in zip(outputs.items(), weights):
         total = F.col(f"{w}_offset") + F.col(f"{w}_within")
         result = result.withColumn(name, total if given is not None else total.cast("long"))
-    drop = [_RANGE, _INDEX] + [c for w in weights for c in (w, f"{w}_offset", f"{w}_within")]
-    return result.drop(*drop)
+    drop = [_RANGE, _INDEX, "_bf_rows_offset"] + [c for w in weights for c in (w, f"{w}_offset", f"{w}_within")]
+    return result.drop(*drop), totals["_bf_rows"]
 
 
 def group_positions(
@@ -217,7 +245,7 @@ def value_ranks(df: DataFrame, value_col: str, group_cols: list[str] | None = No
         .groupBy(*group_cols, value_col)
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    ranked = prefix_sums(counts, [*group_cols, value_col], "_bf_global", weight="count")
+    ranked, rows = _prefix_sums(counts, [*group_cols, value_col], "_bf_global", weight="count")
     if group_cols:
         starts = ranked.groupBy(*group_cols).agg(F.min("_bf_global").alias("_bf_start"))
         ranked = join_lookup(ranked, starts, group_cols).withColumn(
@@ -225,8 +253,7 @@ def value_ranks(df: DataFrame, value_col: str, group_cols: list[str] | None = No
         ).drop("_bf_global", "_bf_start")
     else:
         ranked = ranked.withColumnRenamed("_bf_global", "before")
-    ranked = freeze(ranked, "value-ranks")
-    return ValueRanks(ranked, group_cols, value_col, ranked.count())
+    return ValueRanks(ranked, group_cols, value_col, rows)
 
 
 def attach_min_rank(df: DataFrame, ranks: ValueRanks, out: str) -> DataFrame:
