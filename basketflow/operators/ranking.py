@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketflow.session import default_parallelism, ensure_checkpoint_dir
+from basketflow.session import ensure_checkpoint_dir
 
 # A lookup table joined back to every row is broadcast only up to this many
 # rows; larger lookups use a shuffle join, where AQE splits skewed keys.
@@ -62,14 +62,16 @@ def freeze(df: DataFrame, label: str = "frozen") -> DataFrame:
 
 
 def _ranged(df: DataFrame, order: list[Column], partitions: int | None, split_ties: bool) -> tuple[DataFrame, list[Column]]:
-    spark = df.sparkSession
-    n_ranges = partitions or default_parallelism(spark)
     sort = list(order)
     if split_ties:
         df = df.withColumn(_TIE, F.rand(17))
         sort.append(F.col(_TIE))
+    # Without an explicit count, adaptive execution merges neighbouring
+    # ranges up to its advisory partition size, so the number of ranges
+    # follows the data size; merged ranges stay contiguous and ordered.
+    shuffled = df.repartitionByRange(partitions, *sort) if partitions else df.repartitionByRange(*sort)
     ranged = (
-        df.repartitionByRange(n_ranges, *sort)
+        shuffled
         .sortWithinPartitions(*sort)
         .withColumn(_RANGE, F.spark_partition_id())
         .withColumn(

@@ -16,6 +16,8 @@ Sinks:
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,6 +31,26 @@ from basketflow.plans.silver import clean_lines
 LINEAGE = ["source_file", "sheet", "row_num"]
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession, partitions: int | None):
+    """Start a stateful query with ``partitions`` state partitions.
+
+    The number is read when a query first starts and is then fixed by its
+    checkpoint, so it only needs to be set around ``start()``.  Small state
+    (one row per month) needs few partitions; per-customer state needs many.
+    """
+    if not partitions:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def read_bronze_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Bronze rows of the Parquet files arriving in ``folder``, oldest file first."""
     reader = spark.readStream.schema(schemas.RETAIL_LINES)
@@ -87,7 +109,9 @@ def late_lines(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
     return _append_files(late, path, checkpoint, "late_lines")
 
 
-def dedup_bronze(stream: DataFrame, path: str, checkpoint: str, delay: str = "31 days") -> StreamingQuery:
+def dedup_bronze(
+    stream: DataFrame, path: str, checkpoint: str, delay: str = "31 days", state_partitions: int | None = None
+) -> StreamingQuery:
     """Keep each workbook row (file, sheet, row number) once across batches and restarts.
 
     Copies of a row share its load time, so the seen-keys state is bounded by
@@ -100,7 +124,8 @@ def dedup_bronze(stream: DataFrame, path: str, checkpoint: str, delay: str = "31
         .dropDuplicatesWithinWatermark(LINEAGE)
         .drop("_event_time")
     )
-    return _append_files(deduped, path, checkpoint, "dedup_bronze")
+    with _state_partitions(stream.sparkSession, state_partitions):
+        return _append_files(deduped, path, checkpoint, "dedup_bronze")
 
 
 def _batch_folder_writer(path: str):
@@ -119,7 +144,7 @@ def _latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFram
     return rows.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1).drop("_r", "_batch", "batch")
 
 
-def sales_by_month(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+def sales_by_month(stream: DataFrame, path: str, checkpoint: str, state_partitions: int | None = 4) -> StreamingQuery:
     """Running revenue and line count per invoice month, late rows included.
 
     The aggregation keeps one state row per month with no watermark, so a
@@ -132,14 +157,15 @@ def sales_by_month(stream: DataFrame, path: str, checkpoint: str) -> StreamingQu
         .groupBy(month_start(F.col("invoicedate")).alias("month"))
         .agg(F.sum("total_price").alias("revenue_exact"), F.count(F.lit(1)).alias("lines"))
     )
-    return (
-        monthly.writeStream.outputMode("update")
-        .foreachBatch(_batch_folder_writer(path))
-        .option("checkpointLocation", checkpoint)
-        .queryName("sales_by_month")
-        .trigger(availableNow=True)
-        .start()
-    )
+    with _state_partitions(stream.sparkSession, state_partitions):
+        return (
+            monthly.writeStream.outputMode("update")
+            .foreachBatch(_batch_folder_writer(path))
+            .option("checkpointLocation", checkpoint)
+            .queryName("sales_by_month")
+            .trigger(availableNow=True)
+            .start()
+        )
 
 
 def read_sales_by_month(spark: SparkSession, path: str) -> DataFrame:
@@ -147,7 +173,9 @@ def read_sales_by_month(spark: SparkSession, path: str) -> DataFrame:
     return latest.select("month", F.col("revenue_exact").cast("double").alias("revenue"), "lines")
 
 
-def customer_invoice_totals(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+def customer_invoice_totals(
+    stream: DataFrame, path: str, checkpoint: str, state_partitions: int | None = None
+) -> StreamingQuery:
     """Running last purchase and spend per (customer, invoice) of cleaned rows.
 
     State is keyed by customer and invoice, so a customer with a tenth of all
@@ -159,14 +187,15 @@ def customer_invoice_totals(stream: DataFrame, path: str, checkpoint: str) -> St
         .groupBy("customer_id", "invoice")
         .agg(F.max("invoicedate").alias("last_purchase"), F.sum("total_price").alias("monetary"))
     )
-    return (
-        pairs.writeStream.outputMode("update")
-        .foreachBatch(_batch_folder_writer(path))
-        .option("checkpointLocation", checkpoint)
-        .queryName("customer_invoice_totals")
-        .trigger(availableNow=True)
-        .start()
-    )
+    with _state_partitions(stream.sparkSession, state_partitions):
+        return (
+            pairs.writeStream.outputMode("update")
+            .foreachBatch(_batch_folder_writer(path))
+            .option("checkpointLocation", checkpoint)
+            .queryName("customer_invoice_totals")
+            .trigger(availableNow=True)
+            .start()
+        )
 
 
 def read_customer_metrics(spark: SparkSession, path: str) -> DataFrame:
@@ -180,7 +209,12 @@ def read_customer_metrics(spark: SparkSession, path: str) -> DataFrame:
 
 
 def upload_ingest(
-    stream: DataFrame, sheets: DataFrame, path: str, checkpoint: str, delay: str = "31 days"
+    stream: DataFrame,
+    sheets: DataFrame,
+    path: str,
+    checkpoint: str,
+    delay: str = "31 days",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Type arriving upload rows against the fixed sheet table and append them to bronze.
 
@@ -196,7 +230,8 @@ def upload_ingest(
     )
     once = keyed.dropDuplicatesWithinWatermark(["sheet_id", "row_num"]).drop("loaded_at", "_event_time")
     typed = typed_rows(sheets, once, deduplicate=False)
-    return _append_files(typed, path, checkpoint, "upload_ingest")
+    with _state_partitions(stream.sparkSession, state_partitions):
+        return _append_files(typed, path, checkpoint, "upload_ingest")
 
 
 # Reference SQL (DuckDB dialect) for the final tables of the stream jobs.
