@@ -225,6 +225,18 @@ def join_lookup(
     return df.join(right, cond, "left").drop(*renamed.values())
 
 
+def sized_join(df: DataFrame, other: DataFrame, on, how: str = "inner", rows: int | None = None) -> DataFrame:
+    """Join ``other`` by broadcast when its row count is within the broadcast bound, else by shuffle.
+
+    ``other`` is counted once (or ``rows`` is trusted); use it for sides
+    that grow with the data, such as the list of uploads or files.
+    """
+    if rows is None:
+        rows = other.count()
+    right = F.broadcast(other) if rows <= BROADCAST_LOOKUP_ROWS else other
+    return df.join(right, on, how)
+
+
 @dataclass
 class ValueRanks:
     """Ranks of the non-NULL values of one column, per group.

@@ -77,6 +77,21 @@ class GoldTables:
         joined = scores.join(self.dim_customer, "customer_id", "left")
         return joined.select(*scores.columns, "country")
 
+    def register_views(self) -> list[str]:
+        """Register the gold tables as temporary views (``dim_customer``, ...) for SQL reports."""
+        names = []
+        for name, df in self.tables().items():
+            view = name.split(".")[1]
+            df.createOrReplaceTempView(view)
+            names.append(view)
+        self.rfm_with_country.createOrReplaceTempView("rfm_with_country")
+        return names + ["rfm_with_country"]
+
+    def sql(self, query: str) -> DataFrame:
+        """Run a SQL report over the gold tables, registered as views first."""
+        self.register_views()
+        return self.silver.sparkSession.sql(query)
+
     def tables(self) -> dict[str, DataFrame]:
         """The five gold tables by catalog name."""
         return {

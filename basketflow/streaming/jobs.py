@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from basketflow import schemas
 from basketflow.functions.dates import month_start
+from basketflow.operators.ranking import sized_join
 from basketflow.plans.ingest import sheet_layout, typed_rows
 from basketflow.plans.quality import late_row
 from basketflow.plans.silver import clean_lines
@@ -224,7 +225,7 @@ def upload_ingest(
     """
     layout = sheet_layout(sheets).select("sheet_id", "loaded_at")
     keyed = (
-        stream.join(F.broadcast(layout), "sheet_id")
+        sized_join(stream, layout, "sheet_id")
         .withColumn("_event_time", F.col("loaded_at").cast("timestamp"))
         .withWatermark("_event_time", delay)
     )

@@ -123,3 +123,13 @@ def test_snapshot_dates(spark):
     assert existing.dim_date.count() == 9 and existing.snapshot_date_id == 5
     earliest = GoldTables(silver, dt.date(2020, 1, 1))
     assert earliest.snapshot_date_id == 10
+
+
+def test_sql_report_over_gold_views(gold):
+    rows = gold.sql(
+        "SELECT c.country, SUM(l.line_total) AS revenue FROM fact_order_line l "
+        "JOIN dim_customer c USING (customer_id) GROUP BY c.country ORDER BY revenue DESC"
+    ).collect()
+    assert [(r["country"], float(r["revenue"])) for r in rows] == [
+        ("France", 200.0), ("Germany", 120.0), ("Spain", 100.0), ("Italy", 80.0)
+    ]
