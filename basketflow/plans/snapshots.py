@@ -15,7 +15,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketflow.functions.segments import SEGMENTS
 from basketflow.operators.ranking import freeze
 from basketflow.plans import rfm
 
@@ -187,7 +186,6 @@ FROM scored_as_of
 
 
 __all__ = [
-    "SEGMENTS",
     "month_starts",
     "as_of_metrics",
     "as_of_scores",
