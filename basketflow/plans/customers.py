@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from basketflow.functions import cleaning as rules
 from basketflow.functions.dates import elapsed_days, elapsed_fractional_days, month_index, month_start
 from basketflow.operators import modal, ranking
+from basketflow.operators.skew import grouped_distinct
 from basketflow.operators.topk import top_k_per_group
 
 
@@ -44,14 +45,19 @@ def net_revenue_by_customer(bronze: DataFrame) -> DataFrame:
 
 def customer_lifetime_summary(silver: DataFrame) -> DataFrame:
     """First and last purchase, tenure, orders, lines, units, revenue and order value per customer."""
-    agg = silver.groupBy("customer_id").agg(
-        F.min("invoicedate").alias("first_purchase"),
-        F.max("invoicedate").alias("last_purchase"),
-        F.count_distinct("invoice").alias("orders"),
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("quantity").alias("units"),
-        F.sum("total_price").cast("decimal(38,4)").alias("revenue"),
-    )
+    agg = grouped_distinct(
+        silver,
+        ["customer_id"],
+        "invoice",
+        "orders",
+        [
+            ("first_purchase", "min", "invoicedate"),
+            ("last_purchase", "max", "invoicedate"),
+            ("lines", "count", F.lit(1)),
+            ("units", "sum", "quantity"),
+            ("revenue", "sum", "total_price"),
+        ],
+    ).withColumn("revenue", F.col("revenue").cast("decimal(38,4)")).withColumn("lines", F.col("lines").cast("long"))
     return agg.select(
         "customer_id",
         "first_purchase",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from basketflow.functions.dates import period_label
 from basketflow.functions.segments import segment_label
+from basketflow.operators.skew import grouped_distinct
 from basketflow.operators.topk import top_k
 
 
@@ -22,13 +23,8 @@ def _money(col: str) -> F.Column:
 
 def sales_by_country(lines: DataFrame, customers: DataFrame, k: int = 15) -> DataFrame:
     """Top ``k`` countries by revenue, each line credited to its customer's modal country."""
-    grouped = (
-        lines.join(customers, "customer_id")
-        .groupBy("country")
-        .agg(
-            F.sum("line_total").alias("_revenue"),
-            F.count_distinct("invoice_no").alias("orders"),
-        )
+    grouped = grouped_distinct(
+        lines.join(customers, "customer_id"), ["country"], "invoice_no", "orders", [("_revenue", "sum", "line_total")]
     )
     best = top_k(grouped, [F.desc("_revenue"), F.asc_nulls_last("country")], k)
     return best.select("country", _money("_revenue").alias("revenue"), "orders")
@@ -145,15 +141,10 @@ def segment_revenue_by_month(lines: DataFrame, dates_dim: DataFrame, scores: Dat
     """Monthly revenue and customers split by each customer's current segment."""
     month_of_day = dates_dim.select(F.col("date_id").alias("invoice_date_id"), "year", "month")
     segments = scores.select("customer_id", "segment")
-    return (
-        lines.join(F.broadcast(month_of_day), "invoice_date_id")
-        .join(segments, "customer_id", "left")
-        .groupBy("year", "month", "segment")
-        .agg(
-            _money_sum("line_total").alias("revenue"),
-            F.count_distinct("customer_id").alias("customers"),
-        )
-    )
+    joined = lines.join(F.broadcast(month_of_day), "invoice_date_id").join(segments, "customer_id", "left")
+    return grouped_distinct(
+        joined, ["year", "month", "segment"], "customer_id", "customers", [("_revenue", "sum", "line_total")]
+    ).select("year", "month", "segment", F.col("_revenue").cast("double").alias("revenue"), "customers")
 
 
 def _money_sum(col: str) -> F.Column:

@@ -1,9 +1,8 @@
 """Recency, frequency and monetary value per customer, scored into quintiles and segments.
 
 Metrics come from one grouped aggregation of silver lines by customer.  The
-distinct-invoice count is planned by Spark as a two-level aggregation on
-(customer, invoice), so a customer holding a tenth of all lines is reduced
-map-side.  Scores need exact global ranks, which ``operators.ranking``
+distinct-invoice count is bucketed by invoice hash (``operators.skew``), so a
+customer holding a tenth of all lines is spread over many tasks.  Scores need exact global ranks, which ``operators.ranking``
 computes without funnelling the customers through one task.
 """
 
@@ -16,6 +15,7 @@ from basketflow.functions import dates
 from basketflow.functions.segments import rfm_code, segment_label
 from basketflow.operators import ranking
 from basketflow.operators.ranking import DuplicateEdgesError
+from basketflow.operators.skew import grouped_distinct
 from basketflow.session import ensure_checkpoint_dir
 
 QUINTILES = 5
@@ -35,10 +35,15 @@ def _attach_rank(df: DataFrame, ranks: ranking.ValueRanks, group_cols: list[str]
 def customer_aggregates(silver: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
     """Per customer (and group): last purchase, distinct invoices and exact spend."""
     group_cols = list(group_cols or [])
-    return silver.groupBy(*group_cols, "customer_id").agg(
-        F.max("invoicedate").alias("last_purchase"),
-        F.count_distinct("invoice").alias("frequency"),
-        F.sum("total_price").cast("decimal(38,4)").alias("monetary"),
+    agg = grouped_distinct(
+        silver,
+        [*group_cols, "customer_id"],
+        "invoice",
+        "frequency",
+        [("last_purchase", "max", "invoicedate"), ("monetary", "sum", "total_price")],
+    )
+    return agg.select(
+        *group_cols, "customer_id", "last_purchase", "frequency", F.col("monetary").cast("decimal(38,4)").alias("monetary")
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from basketflow.functions import cleaning as rules
 from basketflow.functions.dates import iso_weekday, month_index, month_start
+from basketflow.operators.skew import grouped_distinct
 
 
 def guest_revenue_by_month(bronze: DataFrame) -> DataFrame:
@@ -92,23 +93,29 @@ def month_over_month_by_country(silver: DataFrame) -> DataFrame:
 
 def weekday_hour_sales(silver: DataFrame) -> DataFrame:
     """Revenue, lines and orders by ISO weekday (1 = Monday) and hour of the wall-clock time."""
-    return (
-        silver.where(F.col("invoicedate").isNotNull())
-        .groupBy(iso_weekday(F.col("invoicedate")).alias("weekday"), F.hour("invoicedate").alias("hour"))
-        .agg(
-            F.sum("total_price").cast("double").alias("revenue"),
-            F.count(F.lit(1)).alias("lines"),
-            F.count_distinct("invoice").alias("orders"),
-        )
+    dated = silver.where(F.col("invoicedate").isNotNull())
+    grouped = grouped_distinct(
+        dated,
+        [iso_weekday(F.col("invoicedate")).alias("weekday"), F.hour("invoicedate").alias("hour")],
+        "invoice",
+        "orders",
+        [("_revenue", "sum", "total_price"), ("lines", "count", F.lit(1))],
+    )
+    return grouped.select(
+        "weekday", "hour", F.col("_revenue").cast("double").alias("revenue"), F.col("lines").cast("long"), "orders"
     )
 
 
 def average_order_value_by_month(silver: DataFrame) -> DataFrame:
     """Orders, revenue and revenue per order for each calendar month."""
     return (
-        silver.where(F.col("invoice").isNotNull() & F.col("invoicedate").isNotNull())
-        .groupBy(month_start(F.col("invoicedate")).alias("month"))
-        .agg(F.count_distinct("invoice").alias("orders"), F.sum("total_price").alias("_rev"))
+        grouped_distinct(
+            silver.where(F.col("invoice").isNotNull() & F.col("invoicedate").isNotNull()),
+            [month_start(F.col("invoicedate")).alias("month")],
+            "invoice",
+            "orders",
+            [("_rev", "sum", "total_price")],
+        )
         .select(
             "month",
             "orders",

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.operators.ranking import freeze
+from basketflow.operators.skew import grouped_distinct
 from basketflow.plans import rfm
 
 AS_OF = "as_of"
@@ -42,11 +43,13 @@ def as_of_metrics(silver: DataFrame, dates: list[dt.date]) -> DataFrame:
     )
     snaps = spark.createDataFrame([(d,) for d in sorted(set(dates))], f"{AS_OF} date")
     expanded = days.join(F.broadcast(snaps), F.col("_day") < F.col(AS_OF))
-    agg = expanded.groupBy(AS_OF, "customer_id").agg(
-        F.max("_last").alias("last_purchase"),
-        F.count_distinct("invoice").alias("frequency"),
-        F.sum("_amount").cast("decimal(38,4)").alias("monetary"),
-    )
+    agg = grouped_distinct(
+        expanded,
+        [AS_OF, "customer_id"],
+        "invoice",
+        "frequency",
+        [("last_purchase", "max", "_last"), ("monetary", "sum", "_amount")],
+    ).withColumn("monetary", F.col("monetary").cast("decimal(38,4)"))
     return rfm.with_recency(agg, [AS_OF]).select(
         AS_OF, "customer_id", "last_purchase", "recency", "frequency", "monetary"
     )
