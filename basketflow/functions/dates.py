@@ -16,9 +16,19 @@ def elapsed_days(start: Column, end: Column) -> Column:
 
 
 def elapsed_fractional_days(start: Column, end: Column) -> Column:
-    """Days from ``start`` to ``end`` as a double, fractions kept (1 hour = 1/24)."""
-    seconds = F.unix_micros(end.cast("timestamp")) - F.unix_micros(start.cast("timestamp"))
-    return seconds.cast("double") / F.lit(86_400_000_000.0)
+    """Days from ``start`` to ``end`` as a double, fractions kept (1 hour = 1/24).
+
+    Taken from the parts of the interval ``end - start``, so the session time
+    zone plays no part, also across daylight-saving changes.
+    """
+    gap = end - start
+    seconds = (
+        F.extract(F.lit("DAY"), gap).cast("decimal(20,6)") * 86400
+        + F.extract(F.lit("HOUR"), gap).cast("decimal(20,6)") * 3600
+        + F.extract(F.lit("MINUTE"), gap).cast("decimal(20,6)") * 60
+        + F.extract(F.lit("SECOND"), gap).cast("decimal(20,6)")
+    )
+    return seconds.cast("double") / F.lit(86_400.0)
 
 
 def add_one_day(ts: Column) -> Column:
