@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from basketflow import queries
 from basketflow.plans import customers, products, quality, sales
 from basketflow.plans.gold import gold_sql
+from tests.conftest import data_root
 from tests.oracle import assert_same
 
+FOLDERS = ["sf0.01", "odd"]
+
 # Queries whose reference SQL runs directly over retail_lines.
 BRONZE_CASES = {
     "net_revenue_by_customer": customers.NET_REVENUE_SQL,
@@ -44,16 +49,18 @@ GOLD_CASES = {
 }
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(BRONZE_CASES))
-def test_bronze_query(spark, tables_medium, name):
-    df = getattr(queries, name)(spark, tables_medium)
-    assert_same(df, tables_medium, BRONZE_CASES[name])
+def test_bronze_query(spark, name, folder):
+    path = os.path.join(data_root(), folder)
+    assert_same(getattr(queries, name)(spark, path), path, BRONZE_CASES[name])
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(GOLD_CASES))
-def test_silver_query(spark, tables_medium, name):
-    df = getattr(queries, name)(spark, tables_medium)
-    assert_same(df, tables_medium, gold_sql(GOLD_CASES[name]))
+def test_silver_query(spark, name, folder):
+    path = os.path.join(data_root(), folder)
+    assert_same(getattr(queries, name)(spark, path), path, gold_sql(GOLD_CASES[name]))
 
 
 def test_reconciliation_passes(spark, tables_small):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from basketflow import queries
@@ -9,8 +11,11 @@ from basketflow.plans import reports
 from basketflow.plans.gold import gold_sql
 from basketflow.plans.rfm import CUSTOMER_METRICS_SQL
 from basketflow.plans.silver import SILVER_LINES_SQL, with_silver
+from tests.conftest import data_root
 from tests.oracle import assert_same
 
+FOLDERS = ["sf0.01", "odd"]
+
 GOLD_CASES = {
     "dim_customer": "SELECT * FROM dim_customer",
     "dim_product": "SELECT * FROM dim_product",
@@ -41,10 +46,12 @@ def test_customer_metrics(spark, tables_medium):
     assert_same(queries.customer_rfm_metrics(spark, tables_medium), tables_medium, sql)
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(GOLD_CASES))
-def test_gold_query(spark, tables_medium, name):
-    df = getattr(queries, name)(spark, tables_medium)
-    assert_same(df, tables_medium, gold_sql(GOLD_CASES[name]), ordered=name in ORDERED)
+def test_gold_query(spark, name, folder):
+    path = os.path.join(data_root(), folder)
+    df = getattr(queries, name)(spark, path)
+    assert_same(df, path, gold_sql(GOLD_CASES[name]), ordered=name in ORDERED)
 
 
 def test_quarantine_matches_sql(spark, tables_medium):
