@@ -64,10 +64,17 @@ class GoldTables:
     def snapshot_date_id(self) -> int:
         return star.snapshot_date_id(self.dim_date, self.snapshot_date)
 
+    @cached_property
+    def snapshot_date_row(self) -> DataFrame:
+        """One row: the date id of the snapshot date (the date dimension always holds it)."""
+        return self.dim_date.where(F.col("full_date") == F.lit(self.snapshot_date)).select(
+            F.col("date_id").alias("snapshot_date_id")
+        )
+
     @cached_property
     def fact_rfm_customer(self) -> DataFrame:
         return rfm.fact_rfm_customer(
-            self.silver, self.snapshot_date_id, on_duplicate_edges=self.on_duplicate_edges
+            self.silver, self.snapshot_date_row, on_duplicate_edges=self.on_duplicate_edges
         )
 
     @cached_property

@@ -164,12 +164,17 @@ def score_metrics(
 def fact_rfm_customer(silver: DataFrame, snapshot_date_id, on_duplicate_edges: str = "raise") -> DataFrame:
     """One scored row per customer with its id, snapshot date id and segment.
 
-    ``snapshot_date_id`` is a literal or a Column.  rfm_id numbers customers
-    1..n by customer_id.
+    ``snapshot_date_id`` is an int, or a one-row DataFrame with a
+    ``snapshot_date_id`` column that is broadcast into the plan.  rfm_id
+    numbers customers 1..n by customer_id.
     """
     scored = score_metrics(customer_metrics(silver), on_duplicate_edges=on_duplicate_edges)
     scored = ranking.row_positions(scored, ["customer_id"], out="rfm_id")
-    sid = snapshot_date_id if not isinstance(snapshot_date_id, int) else F.lit(snapshot_date_id)
+    if isinstance(snapshot_date_id, DataFrame):
+        scored = scored.crossJoin(F.broadcast(snapshot_date_id.select("snapshot_date_id")))
+        sid = F.col("snapshot_date_id")
+    else:
+        sid = F.lit(snapshot_date_id)
     return scored.select(
         F.col("rfm_id").cast("long"),
         "customer_id",
