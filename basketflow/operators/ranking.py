@@ -304,44 +304,50 @@ def duplicate_edge_groups(
 ) -> set[tuple]:
     """Groups whose q + 1 interpolated quantile edges are not all distinct, or with n < 2.
 
-    ``group_sizes`` has the group columns and ``n`` (non-NULL values).  Edge k
-    lies at 0-based position k * (n - 1) / q of the sorted values; only the at
-    most 2 * (q + 1) values around those positions are fetched per group and the
-    edges are compared as exact fractions, so float noise cannot hide a tie.
+    ``group_sizes`` has the group columns and ``n`` (non-NULL values); it has
+    one row per group, so it is collected.  Edge k lies at 0-based position
+    k * (n - 1) / q of the sorted values; only the at most 2 * (q + 1) values
+    around those positions are fetched per group, in one join against the
+    rank table, and the edges are compared as exact fractions, so float noise
+    cannot hide a tie.
     """
     g = ranks.group_cols
-    ks = F.explode(F.sequence(F.lit(0), F.lit(q))).alias("k")
-    positions = group_sizes.where(F.col("n") >= 2).select(*g, "n", ks)
-    lo = F.floor(F.col("k") * (F.col("n") - 1) / F.lit(q)).cast("long")
-    positions = positions.select(*g, "n", "k", lo.alias("lo")).select(
-        *g, "n", "k", "lo",
-        F.explode(F.array(F.col("lo"), F.col("lo") + 1)).alias("pos"),
-    )
-    renamed = positions
-    for i, c in enumerate(g):
-        renamed = renamed.withColumnRenamed(c, f"_bf_g{i}")
+    sizes = {tuple(r[c] for c in g): r["n"] for r in group_sizes.collect()}
+    bad = {key for key, n in sizes.items() if n < 2}
+    wanted = []
+    for key, n in sizes.items():
+        if n < 2:
+            continue
+        for k in range(q + 1):
+            lo = (k * (n - 1)) // q
+            wanted.extend((*key, lo + step) for step in (0, 1) if lo + step < n)
+    if not wanted:
+        return bad
+    names = [f"_bf_g{i}" for i in range(len(g))]
+    schema = group_sizes.select(*g).schema
+    fields = [f"{n} {schema[c].dataType.simpleString()}" for n, c in zip(names, g)] + ["pos long"]
+    spark = group_sizes.sparkSession
+    positions = spark.createDataFrame(wanted, ", ".join(fields))
     t = ranks.table
-    cond = (t["before"] <= renamed["pos"]) & (renamed["pos"] < t["before"] + t["count"])
-    for i, c in enumerate(g):
-        cond = cond & t[c].eqNullSafe(renamed[f"_bf_g{i}"])
+    cond = (t["before"] <= positions["pos"]) & (positions["pos"] < t["before"] + t["count"])
+    for n, c in zip(names, g):
+        cond = cond & t[c].eqNullSafe(positions[n])
     hits = (
-        F.broadcast(renamed)
+        F.broadcast(positions)
         .join(t, cond, "inner")
-        .select(*[F.col(f"_bf_g{i}").alias(c) for i, c in enumerate(g)], "n", "k", "lo", "pos", F.col(ranks.value_col).alias("v"))
+        .select(*[F.col(n).alias(c) for n, c in zip(names, g)], "pos", F.col(ranks.value_col).alias("v"))
         .collect()
     )
-    by_group: dict[tuple, dict] = {}
+    values: dict[tuple, dict[int, object]] = {}
     for row in hits:
-        key = tuple(row[c] for c in g)
-        entry = by_group.setdefault(key, {"n": row["n"], "vals": {}})
-        entry["vals"][row["pos"]] = row["v"]
-    bad = {tuple(r[c] for c in g) for r in group_sizes.where(F.col("n") < 2).collect()}
-    for key, entry in by_group.items():
-        n, vals = entry["n"], entry["vals"]
+        values.setdefault(tuple(row[c] for c in g), {})[row["pos"]] = row["v"]
+    for key, n in sizes.items():
+        if n < 2:
+            continue
+        vals = values.get(key, {})
         edges = []
         for k in range(q + 1):
-            num = k * (n - 1)
-            lo_pos, rem = divmod(num, q)
+            lo_pos, rem = divmod(k * (n - 1), q)
             v_lo = _exact(vals[lo_pos])
             if rem:
                 v_hi = _exact(vals[lo_pos + 1])
