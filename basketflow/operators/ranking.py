@@ -267,7 +267,9 @@ def value_ranks(df: DataFrame, value_col: str, group_cols: list[str] | None = No
         ).drop("_bf_global", "_bf_start")
     else:
         ranked = ranked.withColumnRenamed("_bf_global", "before")
-    return ValueRanks(ranked, group_cols, value_col, rows)
+    # The rank table is read several times (edge checks, one lookup per
+    # metric), so it is written once instead of re-running its window.
+    return ValueRanks(freeze(ranked, "value-ranks"), group_cols, value_col, rows)
 
 
 def attach_min_rank(df: DataFrame, ranks: ValueRanks, out: str) -> DataFrame:
