@@ -3,16 +3,17 @@
 ``Window.orderBy`` with no partition sends every row to one task.  Here a
 global order is split into ranges instead:
 
-1. ``repartitionByRange`` on the full sort key gives ranges of similar size.
-   Rows with equal keys may get a random tie-breaker so that a key shared by
-   a third of all rows still spreads over many ranges.
+1. ``repartitionByRange`` on the full sort key gives ranges of similar size
+   (adaptive execution merges neighbouring ranges of small data).  Rows
+   with equal keys may get a random tie-breaker so that a key shared by a
+   third of all rows still spreads over many ranges.
 2. Each range is sorted locally and every row gets its index inside the
    range.  The result is written once to the checkpoint folder and read
    back ("frozen"): range boundaries come from a sample and the
    tie-breaker is random, so nothing may be recomputed differently later.
 3. The size of each range (one row per range, read from two narrow
-   columns) is summed into offsets with a window over those few rows and
-   broadcast; position = offset + index.
+   columns) is collected, turned into running offsets exactly on the
+   driver and broadcast back; position = offset + index.
 
 Weighted running sums ("rows with a smaller value" when each row stands for
 many) use a window partitioned by range id over the frozen table instead of
