@@ -133,3 +133,12 @@ def test_sql_report_over_gold_views(gold):
     assert [(r["country"], float(r["revenue"])) for r in rows] == [
         ("France", 200.0), ("Germany", 120.0), ("Spain", 100.0), ("Italy", 80.0)
     ]
+
+
+def test_table_preview_rows_come_from_the_table(spark, tables_small):
+    from basketflow import queries
+
+    full = {tuple(r) for r in queries.fact_rfm_customer(spark, tables_small).collect()}
+    preview = [tuple(r) for r in queries.table_preview(spark, tables_small).collect()]
+    assert len(preview) == min(5, len(full)) == len(set(preview))
+    assert set(preview) <= full
