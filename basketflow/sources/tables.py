@@ -82,11 +82,18 @@ def write_table(df: DataFrame, name: str, mode: str = "overwrite", root: str | N
 
     spark = df.sparkSession
     location = table_location(spark, name, root)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
+    registered = spark.catalog.tableExists(name)
+    if registered and spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} is a managed table; it is not replaced")
     obs = Observation(f"rows_{name.replace('.', '_')}")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(location)
     rows = int(obs.get["rows"])
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{location}'")
+    if registered:
+        # Dropping an external table removes only its catalog entry; it is
+        # registered again so that its location and schema follow this write.
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
     spark.catalog.refreshTable(name)
     log.info("wrote %s (%d rows, %s)", name, rows, mode)
     return rows

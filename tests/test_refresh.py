@@ -54,3 +54,10 @@ def test_row_audit_matches_sql(spark, tables_medium):
     from tests.oracle import assert_same
 
     assert_same(queries.row_audit(spark, tables_medium), tables_medium, gold_sql(refresh.ROW_AUDIT_SQL))
+
+
+def test_catalog_table_follows_the_latest_write(spark, tmp_path):
+    tables.write_table(spark.range(3), "gold.catalog_check", root=str(tmp_path / "first"))
+    tables.write_table(spark.range(7).withColumnRenamed("id", "n"), "gold.catalog_check", root=str(tmp_path / "second"))
+    again = spark.table("gold.catalog_check")
+    assert again.columns == ["n"] and again.count() == 7
