@@ -34,6 +34,8 @@ def test_refresh_writes_and_rerun_changes_nothing(spark, tables_small, tmp_path)
     before = _snapshot_of_gold(spark, root)
     second = {r["table_name"]: r["rows"] for r in refresh.refresh_all(spark, bronze, SNAPSHOT, root).collect()}
     assert first == second
+    stored = {r["table_name"]: r["rows"] for r in refresh.rows_by_table(spark, list(first)).collect()}
+    assert stored == first
     assert _snapshot_of_gold(spark, root) == before
 
 
