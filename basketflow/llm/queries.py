@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.llm import exact_dedup, line_dedup, mixing, simhash
+from basketflow.llm import byte_bpe as bpe
+from basketflow.llm import licenses as license_scan
+from basketflow.llm import secrets as secret_scan
+from basketflow.llm import context_tree, exact_dedup, kneser_ney, line_dedup, mixing, nearest, simhash
 from basketflow.llm.text import read_table
 
 
@@ -32,3 +35,75 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
+
+
+def context_tree_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of each text under a context-tree model and under word frequencies."""
+    return context_tree.score_documents(read_table(spark, folder, "documents"))
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of each document under a model of trusted text, and whether it is kept."""
+    return kneser_ney.score_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def byte_bpe(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count of each document and digests of its token ids and of the text decoded from them."""
+    ranks = bpe.read_ranks()
+    encoded = bpe.encode_documents(read_table(spark, folder, "documents").select("doc_id", "text"), ranks)
+    listed = encoded.select(
+        "doc_id",
+        "token_ids",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+    )
+    return bpe.decode_documents(listed, ranks).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("bytes", 256).alias("decoded_sha256")
+    )
+
+
+def licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses that each document names or quotes."""
+    found = license_scan.scan_licenses(read_table(spark, folder, "documents"))
+    starts = F.col("phrases.first_word")
+    named = F.array_distinct(F.col("phrases.label"))
+    quoted = F.col("spans.label")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        F.array_join(F.array_sort(named), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(named, quoted)), ",").alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0)
+        .otherwise(F.coalesce(F.array_max(F.col("spans.covered")), F.lit(0.0)))
+        .alias("score"),
+        "spans",
+    )
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in each document, as counts and spans."""
+    found = secret_scan.find_secrets(read_table(spark, folder, "documents"))
+    base = F.filter("spans", lambda s: ~s["learned"])
+
+    def listed(spans):
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ","
+        )
+
+    def count(kind):
+        return F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *[count(kind) for kind in secret_scan.KINDS],
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth vector."""
+    return nearest.nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
