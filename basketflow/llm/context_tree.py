@@ -18,6 +18,8 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +43,7 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def _count(docs: DataFrame, depth: int) -> DataFrame:
-    """Partial counts: rows with ``word`` or ``gram`` and ``n``; grams of held-out texts enter with 0."""
+    """Counts ``n`` of each ``word`` and, in other rows, of each ``gram``; those of held-out texts enter with 0."""
 
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, found = GramCounts(depth + 1), Counter()
@@ -74,7 +76,8 @@ def _count(docs: DataFrame, depth: int) -> DataFrame:
                 ["word", "gram", "n"],
             )
 
-    return docs.select("text", held_out().alias("held_out")).mapInArrow(run, "word binary, gram long, n long")
+    partial = docs.select("text", held_out().alias("held_out")).mapInArrow(run, "word binary, gram long, n long")
+    return partial.groupBy("word", "gram").agg(F.sum("n").alias("n"))
 
 
 def _log_gamma(x: Column) -> Column:
@@ -102,7 +105,7 @@ def tree_scores(grams: DataFrame, depth: int = DEPTH) -> DataFrame:
         )
         for bit in range(8)
     ]
-    bits = grams.select("gram", "n", F.explode(F.array(*steps)).alias("step")).select("gram", "n", "step.*")
+    bits = grams.select("n", F.explode(F.array(*steps)).alias("step")).select("n", "step.*")
     # What lies below a node has coded its bits with this (log) probability.
     levels = {}
     below = bits.groupBy("node").agg(
@@ -140,11 +143,19 @@ def tree_scores(grams: DataFrame, depth: int = DEPTH) -> DataFrame:
                 (F.col("rest") * (1 - F.col("share"))).alias("rest"),
             )
         )
-    chance = F.when(F.col("bit") == 1, F.col("one")).otherwise(1 - F.col("one"))
+    # All predictions in one context, at most 255, meet its n-grams in one row.
+    contexts = path.groupBy(F.expr("shiftrightunsigned(node, 8)").alias("context")).agg(
+        F.map_from_entries(F.collect_list(F.struct(F.expr("int(node & 255)"), "one"))).alias("ones")
+    )
+
+    def log_chance(bit: int) -> Column:
+        one = F.element_at("ones", F.expr(f"int({1 << bit} + shiftright(gram & 255, {8 - bit}))"))
+        return F.log10(F.when(F.expr(f"shiftright(gram & 255, {7 - bit}) & 1") == 1, one).otherwise(1 - one))
+
     return (
-        bits.join(path, "node")
-        .groupBy("gram")
-        .agg(F.first("n").alias("n"), F.sum(F.log10(chance)).alias("log10"))
+        grams.withColumn("context", F.expr("shiftrightunsigned(gram, 8)"))
+        .join(contexts, "context")
+        .select("gram", "n", reduce(add, map(log_chance, range(8))).alias("log10"))
     )
 
 
@@ -160,16 +171,13 @@ def score_documents(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
     repeated rows score alike.
     """
     counted = freeze(_count(docs, depth), "corpus-counts")
-    vocabulary = freeze(
-        counted.where("word is not null").groupBy("word").agg(F.sum("n").alias("n")), "word-counts"
-    )
+    vocabulary = counted.where("word is not null").select("word", "n")
     trained = docs.where(~held_out()).count()
     totals = vocabulary.agg(F.count(F.lit(1)).alias("distinct"), F.sum("n").alias("n")).first()
     train_tokens = (totals["n"] or 0) + trained
     distinct = totals["distinct"] + (trained > 0)
     norm = math.log10(train_tokens + SMOOTHING * (distinct + 1))
-    grams = counted.where("gram is not null").groupBy("gram").agg(F.sum("n").alias("n"))
-    scores = freeze(tree_scores(freeze(grams, "gram-counts"), depth), "gram-scores")
+    scores = freeze(tree_scores(counted.where("gram is not null").select("gram", "n"), depth), "gram-scores")
 
     context = docs.sparkSession.sparkContext
     common = most_frequent(vocabulary, "n", TABLE_WORDS).toArrow()
