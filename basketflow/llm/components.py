@@ -24,7 +24,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = edges.groupBy("a").agg(F.min("b").alias("least"))
         return edges.join(least, "a")
 
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
+    edges = freeze(
+        links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "links"
+    )
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
