@@ -1,17 +1,8 @@
-"""Grouped aggregates with an exact distinct count that stay balanced when one key is hot.
+"""Grouped aggregates beside an exact distinct count.
 
-``count_distinct(x)`` grouped by a key is planned by Spark as a first
-aggregation on (key, x) and a second on key alone; in the second, every
-distinct x of a key goes to one task.  When a single customer, country or
-month holds a large share of all rows, that task holds the same share of
-the work.
-
-Here the distinct values are split into buckets by their own hash: each
-value falls in exactly one bucket, so the distinct count of a key is the sum
-of its per-bucket distinct counts.  The first aggregation runs per
-(key, bucket), spreading a hot key over ``buckets`` tasks; the second adds
-up at most ``buckets`` rows per key.  Other aggregates ride along if they
-can be combined from parts (sum, min, max, count).
+Spark plans ``count_distinct(x)`` grouped by a key as an aggregation on
+(key, x), which spreads a hot key over many tasks, and then counts partially
+before the last shuffle, so no task sees all values of one key.
 """
 
 from __future__ import annotations
@@ -19,14 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BUCKETS = 32
-
-_PARTIAL = {
-    "sum": (F.sum, F.sum),
-    "max": (F.max, F.max),
-    "min": (F.min, F.min),
-    "count": (F.count, F.sum),
-}
+_AGGREGATES = {"sum": F.sum, "max": F.max, "min": F.min, "count": F.count}
 
 
 def grouped_distinct(
@@ -35,25 +19,13 @@ def grouped_distinct(
     distinct: Column | str,
     out: str,
     extra: list[tuple[str, str, Column | str]] | None = None,
-    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Per group of ``keys``: ``out`` = exact distinct non-NULL count of ``distinct``, plus ``extra``.
 
     ``extra`` lists (output name, one of sum/max/min/count, column).
     ``keys`` may be names or aliased Columns.
     """
-    value = F.col(distinct) if isinstance(distinct, str) else distinct
-    key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
-    staged = df.select(*key_cols, value.alias("_bf_value"), *[
-        (F.col(c) if isinstance(c, str) else c).alias(f"_bf_in_{i}") for i, (_, _, c) in enumerate(extra or [])
-    ])
-    key_names = staged.columns[: len(key_cols)]
-    bucket = F.pmod(F.xxhash64("_bf_value"), F.lit(buckets))
-    first = staged.groupBy(*key_names, bucket.alias("_bf_bucket")).agg(
-        F.count_distinct("_bf_value").alias("_bf_distinct"),
-        *[_PARTIAL[kind][0](f"_bf_in_{i}").alias(f"_bf_part_{i}") for i, (_, kind, _) in enumerate(extra or [])],
-    )
-    return first.groupBy(*key_names).agg(
-        F.sum("_bf_distinct").cast("long").alias(out),
-        *[_PARTIAL[kind][1](f"_bf_part_{i}").alias(name) for i, (name, kind, _) in enumerate(extra or [])],
+    return df.groupBy(*keys).agg(
+        F.count_distinct(distinct).alias(out),
+        *[_AGGREGATES[kind](column).alias(name) for name, kind, column in extra or []],
     )

@@ -61,7 +61,7 @@ def _assign(points: DataFrame, centers: list[list[float]]) -> DataFrame:
 
 
 def kmeans_rfm_clusters(
-    metrics: DataFrame, k: int = 4, seed: int = 7, max_rounds: int = 30
+    metrics: DataFrame, k: int = 4, seed: int = 7
 ) -> DataFrame:
     """k-means clusters of customers on standardised log RFM features.
 
@@ -76,7 +76,8 @@ def kmeans_rfm_clusters(
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="features").fit(vectors)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     assigned = _assign(points, centers)
-    for _ in range(max_rounds):
+    # Each round lowers the total squared distance, so this ends.
+    while True:
         means = assigned.groupBy("cluster").agg(*[F.avg(f).alias(f) for f in FEATURES]).collect()
         by_id = {r["cluster"]: [r[f] for f in FEATURES] for r in means}
         new_centers = [by_id.get(j, centers[j]) for j in range(len(centers))]
@@ -135,8 +136,8 @@ def churn_risk_model(silver: DataFrame, horizon_days: int = 90, seed: int = 7, t
     """Train a churn classifier and score every customer on its current features.
 
     Returns ``(scores, auc)``: per customer the current recency, frequency,
-    monetary, the churn probability and a yes/no prediction; and the area
-    under the ROC curve on held-out customers.
+    monetary, the churn probability and a yes/no prediction; and a function
+    that computes the area under the ROC curve on held-out customers.
     """
     ensure_checkpoint_dir(silver.sparkSession)
     train_all = freeze(churn_training_set(silver, horizon_days), "churn-train")
@@ -150,19 +151,25 @@ def churn_risk_model(silver: DataFrame, horizon_days: int = 90, seed: int = 7, t
         ]
     )
     model = pipeline.fit(train)
-    auc = BinaryClassificationEvaluator(labelCol="churned", metricName="areaUnderROC").evaluate(
-        model.transform(test)
-    )
+
+    def auc() -> float | None:
+        evaluator = BinaryClassificationEvaluator(labelCol="churned", metricName="areaUnderROC")
+        value = evaluator.evaluate(model.transform(test))
+        return None if math.isnan(value) else value
+
     dated = silver.where(F.col("invoicedate").isNotNull())
     now = dated.agg(add_one_day(F.max("invoicedate")).alias("_now"))
-    current = dated.crossJoin(F.broadcast(now)).groupBy("customer_id").agg(
+    # Customers whose lines have no date are scored on what is known of them.
+    current = silver.crossJoin(F.broadcast(now)).groupBy("customer_id").agg(
         elapsed_days(F.max("invoicedate"), F.first("_now")).alias("recency"),
         F.count_distinct("invoice").alias("frequency"),
         F.sum("total_price").cast("double").alias("monetary"),
         elapsed_days(F.min("invoicedate"), F.first("_now")).alias("tenure"),
         F.count(F.lit(1)).alias("lines"),
     )
-    scored = model.transform(_logged(current))
+    # Written first: the model's own objects can't be sent along with the
+    # generated code of an aggregation.
+    scored = model.transform(_logged(freeze(current, "churn-current")))
     probability = vector_to_array(F.col("probability")).getItem(1)
     out = scored.select(
         "customer_id",
@@ -172,7 +179,7 @@ def churn_risk_model(silver: DataFrame, horizon_days: int = 90, seed: int = 7, t
         probability.alias("churn_probability"),
         (F.col("prediction") == 1.0).alias("predicted_churn"),
     )
-    return out, (auc if not math.isnan(auc) else None)
+    return out, auc
 
 
 __all__ = ["kmeans_rfm_clusters", "churn_training_set", "churn_risk_model"]

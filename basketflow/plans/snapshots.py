@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketflow.operators.ranking import freeze
+from basketflow.operators.ranking import DuplicateEdgesError, freeze
 from basketflow.operators.skew import grouped_distinct
 from basketflow.plans import rfm
 
@@ -66,7 +66,11 @@ def segment_migration(
     to_date: dt.date = dt.date(2025, 12, 1),
 ) -> DataFrame:
     """Customers per (segment as of ``from_date``, segment as of ``to_date``); New if unscored before."""
-    scores = as_of_scores(silver, [from_date, to_date], on_duplicate_edges="raise")
+    scores = freeze(as_of_scores(silver, [from_date, to_date], on_duplicate_edges="raise"), "as-of-scores")
+    scored = {r[0] for r in scores.select(AS_OF).distinct().collect()}
+    if unscored := {from_date, to_date} - scored:
+        # A date before all sales has no customers, which no edge check sees.
+        raise DuplicateEdgesError(f"no customers to score as of {', '.join(map(str, sorted(unscored)))}")
     before = scores.where(F.col(AS_OF) == F.lit(from_date)).select(
         "customer_id", F.col("segment").alias("from_segment")
     )

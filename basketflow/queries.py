@@ -29,7 +29,7 @@ from basketflow.plans import (
 )
 from basketflow.plans.gold import GoldTables
 from basketflow.plans.silver import clean_lines
-from basketflow.sources import tables
+from basketflow.sources import tables, workbook
 
 
 def silver_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -324,6 +324,16 @@ def kmeans_rfm_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return learning.kmeans_rfm_clusters(rfm.customer_metrics(silver_lines(spark, folder)))
 
 
+def workbook_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed rows of every sheet of every archived workbook."""
+    contents = workbook.workbook_contents(tables.read_workbook_files(spark, folder))
+    return workbook.typed_workbook_rows(contents)
+
+
+def workbooks_to_gold(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh.workbooks_to_gold(tables.read_workbook_files(spark, folder))
+
+
 def churn_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     scores, _auc = learning.churn_risk_model(silver_lines(spark, folder))
     return scores

@@ -27,6 +27,16 @@ RETAIL_LINES = T.StructType(
     ]
 )
 
+# Archived workbooks: one row per XLSX file, with the file itself.
+WORKBOOK_FILES = T.StructType(
+    [
+        T.StructField("file_id", T.LongType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("modified_at", T.TimestampNTZType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
 # The eight business columns a workbook sheet is expected to carry,
 # named as they are after header normalisation, in bronze order.
 BRONZE_VALUE_COLUMNS = (

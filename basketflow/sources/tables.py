@@ -52,6 +52,10 @@ def read_ingest_runs(spark: SparkSession, folder: str) -> DataFrame:
     return read_parquet_table(spark, folder, "ingest_runs", schemas.INGEST_RUNS)
 
 
+def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
+    return read_parquet_table(spark, folder, "workbook_files", schemas.WORKBOOK_FILES)
+
+
 def ensure_layers(spark: SparkSession, layers: tuple[str, ...] = LAYERS) -> list[str]:
     """Create the layer databases if missing; return the databases that now exist."""
     for layer in layers:
@@ -102,8 +106,3 @@ def write_table(df: DataFrame, name: str, mode: str = "overwrite", root: str | N
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """All columns of catalog table ``name``."""
     return spark.table(name)
-
-
-def preview(df: DataFrame, rows: int = 5) -> DataFrame:
-    """Any ``rows`` rows of a table, as a quick look."""
-    return df.limit(rows)

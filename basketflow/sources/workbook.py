@@ -3,7 +3,7 @@
 ``spark.read.format("binaryFile")`` lists and loads the files; a
 ``mapInPandas`` step decodes each workbook on the executor with the standard
 library (``zipfile`` and streaming XML parsing) and emits one row per sheet
-row: file, sheet, sheet position, row number (0 for the header row) and the
+row: path, sheet, sheet position, row number (0 for the header row) and the
 cell texts in column order.  The rows then go through the same header
 normalisation and strict cell typing as uploaded sheets, so a workbook on
 disk and an uploaded one give identical bronze rows.
@@ -21,6 +21,7 @@ import posixpath
 import re
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
@@ -29,6 +30,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketflow.operators.ranking import freeze
 from basketflow.plans.ingest import typed_rows
 
 _NS = {
@@ -44,8 +46,9 @@ _DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
 _DATE_TOKENS = re.compile(r"[dmyhs]", re.IGNORECASE)
 _QUOTED = re.compile(r'"[^"]*"|\[[^\]]*\]|\\.')
 
-ROW_SCHEMA = "source_file string, sheet string, sheet_index int, row_num int, cells array<string>, loaded_at timestamp_ntz"
+ROW_SCHEMA = "path string, sheet string, sheet_index int, row_num int, cells array<string>, loaded_at timestamp_ntz"
 BATCH_ROWS = 10_000
+UNREADABLE = -1
 
 
 def _column_index(ref: str) -> int:
@@ -137,7 +140,7 @@ def _cell_text(c, shared: list[str], date_styles: set[int], date1904: bool) -> s
     return _number_text(number)
 
 
-def workbook_rows(name: str, content: bytes) -> Iterator[tuple[str, int, int, list[str | None]]]:
+def workbook_rows(content: bytes) -> Iterator[tuple[str, int, int, list[str | None]]]:
     """(sheet, sheet_index, row_num, cells) for every non-empty row of every sheet of a workbook."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         shared = _shared_strings(z)
@@ -145,14 +148,16 @@ def workbook_rows(name: str, content: bytes) -> Iterator[tuple[str, int, int, li
         sheets, date1904 = _sheets(z)
         for index, (sheet, part) in enumerate(sheets):
             with z.open(part) as f:
-                header_row = None
+                header_row, sheet_row = None, 0
                 for _, el in ET.iterparse(f):
                     if el.tag != _M + "row":
                         continue
-                    sheet_row = int(el.get("r")) if el.get("r") else None
+                    # References are optional: a row or cell without one follows the last.
+                    sheet_row = int(el.get("r")) if el.get("r") else sheet_row + 1
                     cells: dict[int, str | None] = {}
-                    for pos, c in enumerate(el.iter(_M + "c")):
-                        col = _column_index(c.get("r")) if c.get("r") else pos
+                    col = -1
+                    for c in el.iter(_M + "c"):
+                        col = _column_index(c.get("r")) if c.get("r") else col + 1
                         cells[col] = _cell_text(c, shared, date_styles, date1904)
                     el.clear()
                     if not any(v is not None for v in cells.values()):
@@ -160,64 +165,77 @@ def workbook_rows(name: str, content: bytes) -> Iterator[tuple[str, int, int, li
                     width = max(cells) + 1
                     values = [cells.get(i) for i in range(width)]
                     if header_row is None:
-                        header_row = sheet_row or 1
+                        header_row = sheet_row
                         yield sheet, index, 0, values
                     else:
-                        yield sheet, index, (sheet_row - header_row) if sheet_row else -1, values
+                        yield sheet, index, sheet_row - header_row, values
 
 
 def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = ["path", "sheet", "sheet_index", "row_num", "cells", "loaded_at"]
     for batch in batches:
-        for path, modified, content in zip(batch["path"], batch["modificationTime"], batch["content"]):
-            name = posixpath.basename(path)
+        for path, modified, content in zip(batch["path"], batch["modified_at"], batch["content"]):
             loaded = pd.Timestamp(modified)
             if loaded.tzinfo is not None:
                 loaded = loaded.tz_convert(None)
-            buf = []
-            for sheet, index, row_num, cells in workbook_rows(name, bytes(content)):
-                buf.append((name, sheet, index, row_num, cells, loaded))
-                if len(buf) >= BATCH_ROWS:
-                    yield pd.DataFrame(buf, columns=["source_file", "sheet", "sheet_index", "row_num", "cells", "loaded_at"])
-                    buf = []
-            if buf:
-                yield pd.DataFrame(buf, columns=["source_file", "sheet", "sheet_index", "row_num", "cells", "loaded_at"])
+            try:
+                # All rows or none: damage may only show in a later sheet.
+                rows = [(path, *row, loaded) for row in workbook_rows(bytes(content))]
+            except (zipfile.BadZipFile, zlib.error, EOFError, KeyError, ValueError, ET.ParseError):
+                rows = [(path, None, None, UNREADABLE, None, loaded)]
+            for first in range(0, len(rows), BATCH_ROWS):
+                yield pd.DataFrame(rows[first : first + BATCH_ROWS], columns=columns)
 
 
-def read_workbook_rows(spark: SparkSession, path: str) -> DataFrame:
-    """Raw rows of every sheet of every ``.xlsx`` file under ``path`` (row 0 = header).
-
-    The decoder is shipped to the executors by value, so they need only the
-    standard library and pandas, not this package.
-    """
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+def workbook_files(spark: SparkSession, path: str) -> DataFrame:
+    """``path, modified_at, content`` of every ``.xlsx`` file in a folder and the folders below it."""
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.xlsx")
         .option("recursiveFileLookup", "true")
         .load(path)
     )
-    return files.select("path", "modificationTime", "content").mapInPandas(_decode, ROW_SCHEMA)
+    return files.select("path", F.col("modificationTime").alias("modified_at"), "content")
 
 
-def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
-    """Typed bronze rows of every workbook under ``path``.
+def workbook_contents(files: DataFrame) -> DataFrame:
+    """Raw rows of every sheet of ``files`` (row 0 = header), decoded once and kept in the checkpoint folder.
+
+    A file that is damaged or no workbook gives a single row numbered
+    ``UNREADABLE``.  The decoder is shipped to the executors by value, so they
+    need only the standard library and pandas, not this package.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    return freeze(files.select("path", "modified_at", "content").mapInPandas(_decode, ROW_SCHEMA), "workbook-rows")
+
+
+def unreadable_files(contents: DataFrame) -> DataFrame:
+    """Paths of the files that could not be opened."""
+    return contents.where(F.col("row_num") == UNREADABLE).select("path")
+
+
+def typed_workbook_rows(contents: DataFrame) -> DataFrame:
+    """Typed bronze rows of decoded workbooks.
 
     Headers are normalised per sheet before the sheets are unioned by column
     name; a sheet whose headers collide is rejected whole; absent columns are
-    NULL.  ``loaded_at`` is the file's modification time.
+    NULL.  Files are told apart by their whole path; ``source_file`` is the
+    bare name and ``loaded_at`` the file's modification time.
     """
-    raw = read_workbook_rows(spark, path)
-    sheet_key = F.xxhash64("source_file", "sheet_index")
-    file_key = F.xxhash64("source_file")
-    sheets = raw.where(F.col("row_num") == 0).select(
+    sheet_key = F.xxhash64("path", "sheet_index")
+    sheets = contents.where(F.col("row_num") == 0).select(
         sheet_key.alias("sheet_id"),
-        file_key.alias("upload_id"),
-        "source_file",
+        F.xxhash64("path").alias("upload_id"),
+        F.element_at(F.split("path", "/"), -1).alias("source_file"),
         "sheet",
         "sheet_index",
         F.col("loaded_at").alias("uploaded_at"),
         F.transform("cells", lambda h: F.coalesce(h, F.lit(""))).alias("headers"),
     )
-    rows = raw.where(F.col("row_num") > 0).select(sheet_key.alias("sheet_id"), "row_num", "cells")
-    typed = typed_rows(sheets, rows)
-    return typed.drop("upload_id")
+    rows = contents.where(F.col("row_num") > 0).select(sheet_key.alias("sheet_id"), "row_num", "cells")
+    return typed_rows(sheets, rows, deduplicate=False).drop("upload_id")
+
+
+def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
+    """Typed bronze rows of every workbook under ``path``."""
+    return typed_workbook_rows(workbook_contents(workbook_files(spark, path)))

@@ -111,22 +111,16 @@ def late_lines(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
 
 
 def dedup_bronze(
-    stream: DataFrame, path: str, checkpoint: str, delay: str = "31 days", state_partitions: int | None = None
+    stream: DataFrame, path: str, checkpoint: str, state_partitions: int | None = None
 ) -> StreamingQuery:
     """Keep each workbook row (file, sheet, row number) once across batches and restarts.
 
-    Copies of a row share its load time, so the seen-keys state is bounded by
-    a watermark on ``loaded_at`` (as an event-time timestamp): keys are forgotten ``delay`` after the
-    newest load time, when no copy can still arrive in load order.
+    Every key is remembered for good: workbooks may arrive in any order and
+    be sent again at any time.  The state therefore grows with the distinct
+    rows; run large streams with the RocksDB state store.
     """
-    deduped = (
-        stream.withColumn("_event_time", F.col("loaded_at").cast("timestamp"))
-        .withWatermark("_event_time", delay)
-        .dropDuplicatesWithinWatermark(LINEAGE)
-        .drop("_event_time")
-    )
     with _state_partitions(stream.sparkSession, state_partitions):
-        return _append_files(deduped, path, checkpoint, "dedup_bronze")
+        return _append_files(stream.dropDuplicates(LINEAGE), path, checkpoint, "dedup_bronze")
 
 
 def _batch_folder_writer(path: str):
@@ -210,27 +204,14 @@ def read_customer_metrics(spark: SparkSession, path: str) -> DataFrame:
 
 
 def upload_ingest(
-    stream: DataFrame,
-    sheets: DataFrame,
-    path: str,
-    checkpoint: str,
-    delay: str = "31 days",
-    state_partitions: int | None = None,
+    stream: DataFrame, sheets: DataFrame, path: str, checkpoint: str, state_partitions: int | None = None
 ) -> StreamingQuery:
     """Type arriving upload rows against the fixed sheet table and append them to bronze.
 
-    Rows repeated in full are emitted once even across batches: the key
-    (sheet, row number) is remembered until the watermark on the upload time
-    passes it.
+    Rows repeated in full are emitted once even across batches, however far
+    apart: the key (sheet, row number) is remembered for good.
     """
-    layout = sheet_layout(sheets).select("sheet_id", "loaded_at")
-    keyed = (
-        sized_join(stream, layout, "sheet_id")
-        .withColumn("_event_time", F.col("loaded_at").cast("timestamp"))
-        .withWatermark("_event_time", delay)
-    )
-    once = keyed.dropDuplicatesWithinWatermark(["sheet_id", "row_num"]).drop("loaded_at", "_event_time")
-    typed = typed_rows(sheets, once, deduplicate=False)
+    typed = typed_rows(sheets, stream.dropDuplicates(["sheet_id", "row_num"]), deduplicate=False)
     with _state_partitions(stream.sparkSession, state_partitions):
         return _append_files(typed, path, checkpoint, "upload_ingest")
 

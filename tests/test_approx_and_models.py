@@ -111,6 +111,6 @@ def test_kmeans_laws(spark, tables_small):
 def test_churn_model_beats_chance(spark, tables_medium):
     scores, auc = learning.churn_risk_model(queries.silver_lines(spark, tables_medium))
     rows = scores.collect()
-    assert auc is not None and auc > 0.6
+    assert auc() > 0.6
     assert len(rows) == scores.select("customer_id").distinct().count()
     assert all(0.0 <= r["churn_probability"] <= 1.0 for r in rows)

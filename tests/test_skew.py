@@ -22,7 +22,7 @@ def _rows(spark):
 
 def test_grouped_distinct_matches_count_distinct(spark):
     df = _rows(spark)
-    got = grouped_distinct(df, ["k"], "v", "n", [("sx", "sum", "x"), ("my", "max", "y"), ("c", "count", F.lit(1)), ("mn", "min", "x")], buckets=7)
+    got = grouped_distinct(df, ["k"], "v", "n", [("sx", "sum", "x"), ("my", "max", "y"), ("c", "count", F.lit(1)), ("mn", "min", "x")])
     plain = df.groupBy("k").agg(
         F.count_distinct("v").alias("n"), F.sum("x").alias("sx"), F.max("y").alias("my"),
         F.count(F.lit(1)).alias("c"), F.min("x").alias("mn"),

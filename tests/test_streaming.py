@@ -86,3 +86,13 @@ def test_upload_stream_matches_batch(spark, tables_medium, tmp_path):
     jobs.run(jobs.upload_ingest(jobs.read_upload_row_stream(spark, src, 1), sheets, out, ck))
     assert _rows(spark.read.parquet(out)) == _rows(ingest.typed_rows(sheets, rows))
     assert os.path.isdir(ck)
+
+
+def test_old_files_after_new_ones_lose_no_rows(spark, tables_small, tmp_path):
+    bronze = queries.bronze_lines(spark, tables_small)
+    src, out, ck = (str(tmp_path / n) for n in ("src", "out", "ck"))
+    middle = bronze.agg(F.percentile_approx("loaded_at", 0.5)).first()[0]
+    for part in (F.col("loaded_at") > middle, F.col("loaded_at") <= middle, F.col("loaded_at") > middle):
+        bronze.where(part).coalesce(1).write.mode("append").parquet(src)
+        jobs.run(jobs.dedup_bronze(jobs.read_bronze_stream(spark, src, 1), out, ck))
+    assert _rows(spark.read.parquet(out)) == _rows(bronze.dropDuplicates(["source_file", "sheet", "row_num"]))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import zipfile
 from xml.sax.saxutils import escape
 
@@ -26,7 +27,7 @@ def _col(i: int) -> str:
     return s
 
 
-def write_xlsx(path, sheets: dict[str, list[list]], date1904: bool = False) -> None:
+def write_xlsx(path, sheets: dict[str, list[list]], date1904: bool = False, references: bool = True) -> None:
     """A minimal workbook: strings shared or inline, numbers, and dates with a date style."""
     shared: list[str] = []
     sheet_parts = []
@@ -50,6 +51,8 @@ def write_xlsx(path, sheets: dict[str, list[list]], date1904: bool = False) -> N
                     shared.append(v)
                     cells.append(f'<c r="{ref}" t="s"><v>{len(shared) - 1}</v></c>')
             xml_rows.append(f'<row r="{r}">{"".join(cells)}</row>')
+        if not references:
+            xml_rows = [re.sub(r' r="[A-Z]*[0-9]+"', "", row) for row in xml_rows]
         sheet_parts.append(f'<worksheet xmlns="{MAIN}"><sheetData>{"".join(xml_rows)}</sheetData></worksheet>')
     with zipfile.ZipFile(path, "w") as z:
         z.writestr("[Content_Types].xml", CONTENT_TYPES)
@@ -109,3 +112,17 @@ def test_date_systems():
     assert workbook._serial_to_text(45627.5, False) == "2024-12-01 12:00:00"
     assert workbook._serial_to_text(0.0, True) == "1904-01-01 00:00:00"
     assert workbook._column_index("AB12") == 27
+
+
+def test_rows_without_references_same_names_and_damaged_files(spark, tmp_path):
+    for folder, invoice in (("tills", 1), ("web", 2)):
+        (tmp_path / folder).mkdir()
+        write_xlsx(tmp_path / folder / "a.xlsx", {"Orders": [["Invoice", "Quantity"], [invoice, 5], [invoice, 6]]}, references=False)
+    whole = (tmp_path / "web" / "a.xlsx").read_bytes()
+    (tmp_path / "cut.xlsx").write_bytes(whole[: len(whole) // 2])
+    contents = workbook.workbook_contents(workbook.workbook_files(spark, str(tmp_path)))
+    rows = workbook.typed_workbook_rows(contents).collect()
+    assert sorted((r["source_file"], r["row_num"], r["invoice"], r["quantity"]) for r in rows) == [
+        ("a.xlsx", 1, "1", 5), ("a.xlsx", 1, "2", 5), ("a.xlsx", 2, "1", 6), ("a.xlsx", 2, "2", 6)
+    ]
+    assert [r["path"].rsplit("/", 1)[1] for r in workbook.unreadable_files(contents).collect()] == ["cut.xlsx"]
