@@ -28,7 +28,7 @@ from basketflow.llm.text import batches
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Words, pieces and pairs remembered by each Python worker before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 # Longer pieces are rare and large, so they are not remembered.
 PIECE_BYTES = 64
 

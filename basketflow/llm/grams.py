@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SLICE = 1 << 21
+SLICE = 1 << 20
 # Tables up to this many grams are sent to the tasks; rarer grams are joined.
 TABLE_GRAMS = 4_000_000
 _FREE = ~np.uint64(0)
@@ -44,6 +44,7 @@ class GramCounts:
 
     def __init__(self, width: int):
         self.width, self.grams, self.counts = width, [], []
+        self.merged = 0
 
     def add(self, texts: list[bytes], counted: bool = True) -> None:
         if not texts:
@@ -57,14 +58,15 @@ class GramCounts:
             found, counts = np.unique(grams[inside[first : first + len(grams)]], return_counts=True)
             self.grams.append(found)
             self.counts.append(counts if counted else np.zeros(len(counts), np.int64))
-        if sum(map(len, self.grams)) > 4 * SLICE:
+        # Merging only after the table has doubled keeps the total work linear.
+        if sum(map(len, self.grams)) > 2 * max(SLICE, self.merged):
             self._merge()
 
     def _merge(self) -> None:
         if self.grams:
             grams, where = np.unique(np.concatenate(self.grams), return_inverse=True)
             counts = np.bincount(where, np.concatenate(self.counts), len(grams)).astype(np.int64)
-            self.grams, self.counts = [grams], [counts]
+            self.grams, self.counts, self.merged = [grams], [counts], len(grams)
 
     def take(self) -> tuple[np.ndarray, np.ndarray]:
         self._merge()
