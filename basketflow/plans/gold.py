@@ -7,6 +7,7 @@ line fact and the customer dimension never scores customers.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 from basketflow.plans import rfm, star
 
+TABLES = ("gold.dim_customer", "gold.dim_product", "gold.dim_date", "gold.fact_order_line", "gold.fact_rfm_customer")
+
 
 class GoldTables:
     """Star-schema tables over ``silver`` for one snapshot date."""
@@ -84,30 +87,21 @@ class GoldTables:
         joined = scores.join(self.dim_customer, "customer_id", "left")
         return joined.select(*scores.columns, "country")
 
-    def register_views(self) -> list[str]:
-        """Register the gold tables as temporary views (``dim_customer``, ...) for SQL reports."""
-        names = []
-        for name, df in self.tables().items():
-            view = name.split(".")[1]
-            df.createOrReplaceTempView(view)
-            names.append(view)
-        self.rfm_with_country.createOrReplaceTempView("rfm_with_country")
-        return names + ["rfm_with_country"]
-
     def sql(self, query: str) -> DataFrame:
-        """Run a SQL report over the gold tables, registered as views first."""
-        self.register_views()
-        return self.silver.sparkSession.sql(query)
+        """Run a SQL report that names gold tables as ``gold.dim_customer`` or just ``dim_customer``.
+
+        Only the tables that the text names are built.  They are temporary
+        views, which have no database, so the ``gold.`` before them goes.
+        """
+        available = [name.removeprefix("gold.") for name in TABLES]
+        for view in [v for v in (*available, "rfm_with_country") if v in query.lower()]:
+            getattr(self, view).createOrReplaceTempView(view)
+        plain = re.sub(rf"('(?:[^'\\]|\\.)*')|\bgold\.(?=(?:{'|'.join(available)})\b)", r"\1", query, flags=re.IGNORECASE)
+        return self.silver.sparkSession.sql(plain)
 
     def tables(self) -> dict[str, DataFrame]:
         """The five gold tables by catalog name."""
-        return {
-            "gold.dim_customer": self.dim_customer,
-            "gold.dim_product": self.dim_product,
-            "gold.dim_date": self.dim_date,
-            "gold.fact_order_line": self.fact_order_line,
-            "gold.fact_rfm_customer": self.fact_rfm_customer,
-        }
+        return {name: getattr(self, name.removeprefix("gold.")) for name in TABLES}
 
 
 def gold_sql(body: str) -> str:

@@ -147,15 +147,26 @@ def segment_revenue_by_month(lines: DataFrame, dates_dim: DataFrame, scores: Dat
     ).select("year", "month", "segment", F.col("_revenue").cast("double").alias("revenue"), "customers")
 
 
-def _money_sum(col: str) -> F.Column:
-    return F.sum(col).cast("double")
-
-
 def table_preview(df: DataFrame, rows: int = 5) -> DataFrame:
     """Any ``rows`` rows of a table."""
     return df.limit(rows)
 
 
+# The ten best-selling products of every customer segment, for ``GoldTables.sql``.
+BEST_SELLERS_BY_SEGMENT = """
+SELECT segment, rank, description, customers, units, revenue FROM (
+  SELECT *, row_number() OVER (PARTITION BY segment ORDER BY revenue DESC, description) AS rank FROM (
+    SELECT s.segment, p.description, count(DISTINCT l.customer_id) AS customers,
+           sum(l.quantity) AS units, sum(l.line_total) AS revenue
+    FROM gold.fact_order_line l
+    JOIN gold.dim_product p ON p.product_id = l.product_id
+    JOIN gold.fact_rfm_customer s ON s.customer_id = l.customer_id
+    WHERE s.segment IS NOT NULL
+    GROUP BY s.segment, p.description) AS sold) AS ranked
+WHERE rank <= 10
+"""
+
+
 # Reference SQL bodies (DuckDB dialect), run after ``plans.gold.gold_sql``'s CTEs.
 SALES_BY_COUNTRY_SQL = """
 SELECT c.country, CAST(sum(l.line_total) AS DOUBLE) AS revenue, count(DISTINCT l.invoice_no) AS orders

@@ -9,17 +9,20 @@ use the plan functions directly to change a parameter.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from basketflow.plans import (
     approx,
+    cancellations,
     customers,
     export,
     ingest,
     learning,
     products,
     quality,
+    recommendations,
     refresh,
     reports,
     rfm,
@@ -29,9 +32,15 @@ from basketflow.plans import (
 )
 from basketflow.plans.gold import GoldTables
 from basketflow.plans.silver import clean_lines
+from basketflow.session import ensure_checkpoint_dir
 from basketflow.sources import tables, workbook
 
 
+def _new_path(spark: SparkSession, label: str) -> str:
+    """An unused path inside the checkpoint folder."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{label}_{uuid.uuid4().hex}"
+
+
 def silver_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Silver sale lines cleaned from the folder's bronze lines."""
     return clean_lines(tables.read_retail_lines(spark, folder))
@@ -123,7 +132,8 @@ def bronze_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return silver.quarantined_lines(bronze_lines(spark, folder))
+    """Lines that cleaning removes, stored beside silver."""
+    return tables.store(silver.quarantined_lines(bronze_lines(spark, folder)), tables.QUARANTINE_TABLE)
 
 
 def net_revenue_by_customer(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,6 +174,15 @@ def customer_360(spark: SparkSession, folder: str) -> DataFrame:
     return customers.customer_360(g.silver, g.rfm_with_country)
 
 
+def gold_sql_report(spark: SparkSession, folder: str, text: str = reports.BEST_SELLERS_BY_SEGMENT) -> DataFrame:
+    """Rows of any SQL query over the gold tables."""
+    return gold_tables(spark, folder).sql(text)
+
+
+def match_cancellations(spark: SparkSession, folder: str) -> DataFrame:
+    return cancellations.match_cancellations(bronze_lines(spark, folder))
+
+
 def cancellation_rate_by_product(spark: SparkSession, folder: str) -> DataFrame:
     return products.cancellation_rate_by_product(bronze_lines(spark, folder))
 
@@ -192,6 +211,10 @@ def product_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return products.product_pairs(silver_lines(spark, folder))
 
 
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    return recommendations.recommend_products(silver_lines(spark, folder))
+
+
 def product_customer_reach(spark: SparkSession, folder: str) -> DataFrame:
     return products.product_customer_reach(silver_lines(spark, folder))
 
@@ -246,8 +269,9 @@ def upload_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFram
 
 
 def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of all uploads, typed and stored as the bronze table."""
     sheets, rows = upload_tables(spark, folder)
-    return ingest.typed_rows(sheets, rows)
+    return tables.store(ingest.typed_rows(sheets, rows), tables.BRONZE_TABLE)
 
 
 def upload_header_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -255,8 +279,9 @@ def upload_header_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upload_row_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Uploaded cells that cannot be read, stored beside bronze."""
     sheets, rows = upload_tables(spark, folder)
-    return ingest.row_quarantine(sheets, rows)
+    return tables.store(ingest.row_quarantine(sheets, rows), tables.UNREADABLE_CELLS_TABLE)
 
 
 def bronze_merge_uploads(spark: SparkSession, folder: str) -> DataFrame:
@@ -269,6 +294,13 @@ def ingest_restart_pending(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.pending_rows(sheets, rows, tables.read_ingest_runs(spark, folder))
 
 
+def resume_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest pending uploads into a new bronze folder and run log inside the checkpoint folder."""
+    sheets, rows = upload_tables(spark, folder)
+    runs = tables.read_ingest_runs(spark, folder)
+    return ingest.resume_ingest(sheets, rows, runs, _new_path(spark, "uploads"), _new_path(spark, "ingest_runs"))
+
+
 def ingest_run_status(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.run_status(tables.read_upload_sheets(spark, folder), tables.read_ingest_runs(spark, folder))
 
@@ -292,12 +324,7 @@ def rfm_monthly_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 def rfm_history_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the default snapshots to a new history folder inside the checkpoint folder."""
-    import uuid
-
-    from basketflow.session import ensure_checkpoint_dir
-
-    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/rfm_history_{uuid.uuid4().hex}"
-    return snapshots.rfm_history_upsert(silver_lines(spark, folder), path)
+    return snapshots.rfm_history_upsert(silver_lines(spark, folder), _new_path(spark, "rfm_history"))
 
 
 def approx_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -341,7 +368,5 @@ def churn_risk_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def jdbc_export_gold(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
     """Export silver and gold over JDBC; by default to an in-memory database inside this JVM."""
-    import uuid
-
     url = url or f"jdbc:derby:memory:basketflow_{uuid.uuid4().hex};create=true"
     return export.export_layers(gold_tables(spark, folder), url)

@@ -32,8 +32,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return configured
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
-
-
-def default_parallelism(spark: SparkSession) -> int:
-    """Number of shuffle partitions the session asks for."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

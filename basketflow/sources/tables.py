@@ -21,6 +21,7 @@ LAYERS = ("bronze", "silver", "gold")
 BRONZE_TABLE = "bronze.raw_online_retail"
 SILVER_TABLE = "silver.cleaned_transactions"
 QUARANTINE_TABLE = "silver.quarantined_transactions"
+UNREADABLE_CELLS_TABLE = "bronze.unreadable_cells"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -103,6 +104,12 @@ def write_table(df: DataFrame, name: str, mode: str = "overwrite", root: str | N
     return rows
 
 
+def store(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
+    """Replace layer table ``name`` by ``df`` and return the stored rows."""
+    write_table(df, name, root=root)
+    return df.sparkSession.read.schema(df.schema).parquet(table_location(df.sparkSession, name, root))
+
+
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """All columns of catalog table ``name``."""
     return spark.table(name)

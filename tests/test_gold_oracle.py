@@ -33,6 +33,7 @@ GOLD_CASES = {
     "rfm_score_distribution": reports.RFM_SCORE_DISTRIBUTION_SQL,
     "segment_country_matrix": reports.SEGMENT_COUNTRY_MATRIX_SQL,
     "segment_revenue_by_month": reports.SEGMENT_REVENUE_BY_MONTH_SQL,
+    "gold_sql_report": reports.BEST_SELLERS_BY_SEGMENT.replace("gold.", ""),
 }
 ORDERED = {"sales_by_country", "top_products", "sales_by_month", "top_customers", "segment_counts"}
 
@@ -58,3 +59,11 @@ def test_quarantine_matches_sql(spark, tables_medium):
     from basketflow.plans.silver import QUARANTINE_SQL
 
     assert_same(queries.silver_quarantine(spark, tables_medium), tables_medium, QUARANTINE_SQL)
+    stored = spark.table(queries.tables.QUARANTINE_TABLE)
+    assert stored.count() == queries.silver_quarantine(spark, tables_medium).count() > 0
+
+
+def test_report_text_keeps_its_literals(spark, tables_small):
+    text = "SELECT 'it is gold.dim_date' AS said, count(*) AS days FROM GOLD.dim_date"
+    row = queries.gold_sql_report(spark, tables_small, text).first()
+    assert row["said"] == "it is gold.dim_date" and row["days"] > 0
