@@ -47,22 +47,6 @@ class GoldTables:
     def fact_order_line(self) -> DataFrame:
         return star.fact_order_line(self.silver, self.dim_product, self.dim_date)
 
-    def order_lines(self, products: bool = False, dates: bool = False) -> DataFrame:
-        """The line fact without its line id, for reports that only aggregate lines.
-
-        Silver and the fact have one row per line, so a report joins only the
-        dimension keys it needs: ``products`` adds ``product_id``, ``dates``
-        adds ``invoice_date_id``.  Joins that a report does not need are left
-        out of its plan entirely.
-        """
-        return star.fact_columns(
-            star.keyed_lines(
-                self.silver,
-                self.dim_product if products else None,
-                self.dim_date if dates else None,
-            )
-        )
-
     @cached_property
     def snapshot_date_id(self) -> int:
         return star.snapshot_date_id(self.dim_date, self.snapshot_date)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from basketflow.functions.dates import period_label
 from basketflow.functions.segments import segment_label
-from basketflow.operators.skew import grouped_distinct
 from basketflow.operators.topk import top_k
 
 
@@ -21,33 +20,40 @@ def _money(col: str) -> F.Column:
     return F.col(col).cast("double")
 
 
-def sales_by_country(lines: DataFrame, customers: DataFrame, k: int = 15) -> DataFrame:
+def sales_by_country(silver: DataFrame, customers: DataFrame, k: int = 15) -> DataFrame:
     """Top ``k`` countries by revenue, each line credited to its customer's modal country."""
-    grouped = grouped_distinct(
-        lines.join(customers, "customer_id"), ["country"], "invoice_no", "orders", [("_revenue", "sum", "line_total")]
+    # One row per customer and invoice, so a customer with very many lines joins few rows.
+    invoices = silver.groupBy("customer_id", "invoice").agg(F.sum("total_price").alias("_amount"))
+    grouped = (
+        invoices.join(customers, "customer_id")
+        .groupBy("country")
+        .agg(F.count_distinct("invoice").alias("orders"), F.sum("_amount").alias("_revenue"))
     )
     best = top_k(grouped, [F.desc("_revenue"), F.asc_nulls_last("country")], k)
     return best.select("country", _money("_revenue").alias("revenue"), "orders")
 
 
-def top_products(lines: DataFrame, products: DataFrame, k: int = 15) -> DataFrame:
+def top_products(silver: DataFrame, products: DataFrame, k: int = 15) -> DataFrame:
     """Top ``k`` product descriptions by revenue with units; undescribed codes drop out."""
+    per_code = silver.groupBy(F.col("stockcode").alias("stock_code")).agg(
+        F.sum("quantity").alias("_units"), F.sum("total_price").alias("_amount")
+    )
     grouped = (
-        lines.join(products.select("product_id", "description"), "product_id")
+        per_code.join(products.select("stock_code", "description"), "stock_code")
         .groupBy("description")
-        .agg(F.sum("quantity").alias("units"), F.sum("line_total").alias("_revenue"))
+        .agg(F.sum("_units").alias("units"), F.sum("_amount").alias("_revenue"))
     )
     best = top_k(grouped, [F.desc("_revenue"), F.asc("description")], k)
     return best.select("description", "units", _money("_revenue").alias("revenue"))
 
 
-def sales_by_month(lines: DataFrame, dates_dim: DataFrame) -> DataFrame:
+def sales_by_month(silver: DataFrame, dates_dim: DataFrame) -> DataFrame:
     """Revenue per calendar month with a ``YYYY-MM`` label, in time order."""
-    month_of_day = dates_dim.select(F.col("date_id").alias("invoice_date_id"), "year", "month")
+    per_day = silver.groupBy(F.to_date("invoicedate").alias("full_date")).agg(F.sum("total_price").alias("_amount"))
     return (
-        lines.join(F.broadcast(month_of_day), "invoice_date_id")
+        per_day.join(F.broadcast(dates_dim.select("full_date", "year", "month")), "full_date")
         .groupBy("year", "month")
-        .agg(F.sum("line_total").alias("_revenue"))
+        .agg(F.sum("_amount").alias("_revenue"))
         .select(
             "year",
             "month",
@@ -137,14 +143,19 @@ def segment_country_matrix(rfm_country: DataFrame) -> DataFrame:
     return rfm_country.groupBy("country", "segment").agg(F.count(F.lit(1)).alias("customers"))
 
 
-def segment_revenue_by_month(lines: DataFrame, dates_dim: DataFrame, scores: DataFrame) -> DataFrame:
+def segment_revenue_by_month(silver: DataFrame, scores: DataFrame) -> DataFrame:
     """Monthly revenue and customers split by each customer's current segment."""
-    month_of_day = dates_dim.select(F.col("date_id").alias("invoice_date_id"), "year", "month")
-    segments = scores.select("customer_id", "segment")
-    joined = lines.join(F.broadcast(month_of_day), "invoice_date_id").join(segments, "customer_id", "left")
-    return grouped_distinct(
-        joined, ["year", "month", "segment"], "customer_id", "customers", [("_revenue", "sum", "line_total")]
-    ).select("year", "month", "segment", F.col("_revenue").cast("double").alias("revenue"), "customers")
+    day = F.col("invoicedate")
+    per_customer = (
+        silver.where(day.isNotNull())
+        .groupBy("customer_id", F.year(day).alias("year"), F.month(day).alias("month"))
+        .agg(F.sum("total_price").alias("_amount"))
+    )
+    return (
+        per_customer.join(scores.select("customer_id", "segment"), "customer_id", "left")
+        .groupBy("year", "month", "segment")
+        .agg(F.sum("_amount").cast("double").alias("revenue"), F.count(F.lit(1)).alias("customers"))
+    )
 
 
 def table_preview(df: DataFrame, rows: int = 5) -> DataFrame:

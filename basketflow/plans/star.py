@@ -93,47 +93,31 @@ def number_lines(silver: DataFrame) -> DataFrame:
     )
 
 
-def keyed_lines(silver: DataFrame, products: DataFrame | None, dates_dim: DataFrame | None) -> DataFrame:
-    """Silver lines with their product and date surrogate keys (no line id).
+def fact_order_line(silver: DataFrame, products: DataFrame, dates_dim: DataFrame) -> DataFrame:
+    """One keyed row per silver line with product and date surrogate keys and a dense line id.
 
     The date dimension is one row per day and is broadcast; the product
     dimension is left to AQE, which broadcasts it while it is small and
-    otherwise shuffles.  A dimension passed as None gives a NULL key column
-    and no join.
+    otherwise shuffles.
     """
-    lines = silver
-    if products is not None:
-        product_keys = products.select(F.col("stock_code").alias("stockcode"), "product_id")
-        lines = lines.join(product_keys, "stockcode", "left")
-    else:
-        lines = lines.withColumn("product_id", F.lit(None).cast("long"))
-    if dates_dim is not None:
-        date_keys = dates_dim.select(F.col("full_date").alias("_day"), F.col("date_id").alias("invoice_date_id"))
-        lines = lines.join(F.broadcast(date_keys), F.to_date(lines["invoicedate"]) == F.col("_day"), "left").drop("_day")
-    else:
-        lines = lines.withColumn("invoice_date_id", F.lit(None).cast("long"))
-    return lines
-
-
-def fact_columns(lines: DataFrame) -> DataFrame:
-    """The line fact's columns, led by ``order_line_id`` when the lines are numbered."""
-    columns = [
-        F.col("invoice").alias("invoice_no"),
-        "customer_id",
-        "product_id",
-        "invoice_date_id",
-        "quantity",
-        F.col("price").alias("unit_price"),
-        F.col("total_price").alias("line_total"),
-    ]
-    if "order_line_id" in lines.columns:
-        columns.insert(0, F.col("order_line_id").cast("long"))
-    return lines.select(*columns)
-
-
-def fact_order_line(silver: DataFrame, products: DataFrame, dates_dim: DataFrame) -> DataFrame:
-    """One keyed row per silver line with product and date surrogate keys and a dense line id."""
-    return fact_columns(keyed_lines(number_lines(silver), products, dates_dim))
+    # Numbering sorts and stores the lines, so columns that the fact lacks go first.
+    lines = number_lines(silver.drop("description", "country"))
+    product_keys = products.select(F.col("stock_code").alias("stockcode"), "product_id")
+    date_keys = dates_dim.select(F.col("full_date").alias("_day"), F.col("date_id").alias("invoice_date_id"))
+    return (
+        lines.join(product_keys, "stockcode", "left")
+        .join(F.broadcast(date_keys), F.to_date(lines["invoicedate"]) == F.col("_day"), "left")
+        .select(
+            F.col("order_line_id").cast("long"),
+            F.col("invoice").alias("invoice_no"),
+            "customer_id",
+            "product_id",
+            "invoice_date_id",
+            "quantity",
+            F.col("price").alias("unit_price"),
+            F.col("total_price").alias("line_total"),
+        )
+    )
 
 
 # Reference SQL (DuckDB dialect) over CTE ``silver``; the snapshot date is

@@ -80,17 +80,17 @@ def rfm_with_country(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_by_country(spark: SparkSession, folder: str) -> DataFrame:
     g = gold_tables(spark, folder)
-    return reports.sales_by_country(g.order_lines(), g.dim_customer)
+    return reports.sales_by_country(g.silver, g.dim_customer)
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
     g = gold_tables(spark, folder)
-    return reports.top_products(g.order_lines(products=True), g.dim_product)
+    return reports.top_products(g.silver, g.dim_product)
 
 
 def sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
     g = gold_tables(spark, folder)
-    return reports.sales_by_month(g.order_lines(dates=True), g.dim_date)
+    return reports.sales_by_month(g.silver, g.dim_date)
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,7 +123,7 @@ def segment_country_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
     g = gold_tables(spark, folder)
-    return reports.segment_revenue_by_month(g.order_lines(dates=True), g.dim_date, g.fact_rfm_customer)
+    return reports.segment_revenue_by_month(g.silver, g.fact_rfm_customer)
 
 
 def bronze_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -310,6 +310,12 @@ def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.refresh_all(spark, bronze_lines(spark, folder))
 
 
+def refresh_after_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Build silver and gold, then apply the uploads to them; every customer's old and new score."""
+    refresh.build_by_file(bronze_lines(spark, folder))
+    return refresh.refresh_after_uploads(*upload_tables(spark, folder))
+
+
 def row_audit(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.row_audit(bronze_lines(spark, folder))
 

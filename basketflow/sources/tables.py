@@ -21,6 +21,7 @@ LAYERS = ("bronze", "silver", "gold")
 BRONZE_TABLE = "bronze.raw_online_retail"
 SILVER_TABLE = "silver.cleaned_transactions"
 QUARANTINE_TABLE = "silver.quarantined_transactions"
+SILVER_BY_FILE_TABLE = "silver.lines_by_file"
 UNREADABLE_CELLS_TABLE = "bronze.unreadable_cells"
 
 

@@ -102,11 +102,11 @@ def test_dimensions_and_fact(gold):
 
 
 def test_reports(gold):
-    by_country = [(r["country"], r["revenue"], r["orders"]) for r in reports.sales_by_country(gold.order_lines(), gold.dim_customer).collect()]
+    by_country = [(r["country"], r["revenue"], r["orders"]) for r in reports.sales_by_country(gold.silver, gold.dim_customer).collect()]
     assert by_country == [("France", 200.0, 6), ("Germany", 120.0, 3), ("Spain", 100.0, 1), ("Italy", 80.0, 3)]
-    products = [(r["description"], r["units"], r["revenue"]) for r in reports.top_products(gold.order_lines(products=True), gold.dim_product).collect()]
+    products = [(r["description"], r["units"], r["revenue"]) for r in reports.top_products(gold.silver, gold.dim_product).collect()]
     assert products == [("LAMP", 17, 340.0), ("MUG", 25, 140.0)]
-    months = [(r["period"], r["revenue"]) for r in reports.sales_by_month(gold.order_lines(dates=True), gold.dim_date).collect()]
+    months = [(r["period"], r["revenue"]) for r in reports.sales_by_month(gold.silver, gold.dim_date).collect()]
     assert months == [("2020-11", 10.0), ("2020-12", 230.0), ("2021-01", 70.0), ("2021-02", 95.0), ("2021-03", 55.0), ("2021-04", 40.0)]
     kpi = reports.customer_kpis(gold.fact_rfm_customer).first()
     assert kpi["customers"] == 7 and kpi["total_monetary"] == 500.0

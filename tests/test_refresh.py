@@ -63,3 +63,29 @@ def test_catalog_table_follows_the_latest_write(spark, tmp_path):
     tables.write_table(spark.range(7).withColumnRenamed("id", "n"), "gold.catalog_check", root=str(tmp_path / "second"))
     again = spark.table("gold.catalog_check")
     assert again.columns == ["n"] and again.count() == 7
+
+
+def test_uploads_bring_tables_to_the_state_of_a_full_refresh(spark, tables_medium, tmp_path):
+    from basketflow.plans import ingest
+
+    bronze, uploads = queries.bronze_lines(spark, tables_medium), queries.upload_tables(spark, tables_medium)
+    roots = {name: str(tmp_path / name) for name in ("before", "after", "updated")}
+    refresh.refresh_all(spark, bronze.distinct(), SNAPSHOT, roots["before"])
+    refresh.refresh_all(spark, ingest.merge_uploads(bronze, *uploads).drop("origin"), SNAPSHOT, roots["after"])
+    refresh.build_by_file(bronze, SNAPSHOT, roots["updated"])
+    assert _snapshot_of_gold(spark, roots["updated"]) == _snapshot_of_gold(spark, roots["before"])
+    changes = refresh.refresh_after_uploads(*uploads, SNAPSHOT, roots["updated"]).collect()
+    expected = _snapshot_of_gold(spark, roots["after"])
+    assert _snapshot_of_gold(spark, roots["updated"]) == expected
+
+    def scores(root, prefix):
+        table = spark.read.parquet(tables.table_location(spark, "gold.fact_rfm_customer", roots[root])).collect()
+        found = {(r["customer_id"], r["monetary"], r["rfm_score"], r["segment"]) for r in table}
+        given = {(r["customer_id"], *(r[prefix + c] for c in ("monetary", "rfm_score", "segment"))) for r in changes}
+        return found, {g for g in given if g[1] is not None}
+
+    for found, given in (scores("before", "old_"), scores("after", "")):
+        assert found == given
+    again = refresh.refresh_after_uploads(*uploads, SNAPSHOT, roots["updated"]).collect()
+    assert all((r["old_monetary"], r["old_rfm_score"], r["old_segment"]) == (r["monetary"], r["rfm_score"], r["segment"]) for r in again)
+    assert _snapshot_of_gold(spark, roots["updated"]) == expected
