@@ -5,15 +5,20 @@ are close in space.  The reverse fails at cell borders, so every curve runs
 over its own random projection of the vectors, shifted by its own offset.  For
 each curve the vectors are put in order by range partitioning and cut into
 windows of equally many; a query is compared with the window it falls into and
-the two beside it.  What the curves find is merged and ranked by the exact
+those beside it.  What the curves find is merged and ranked by the exact
 cosine.
 
+In many dimensions a query's neighbours are spread over a fixed share of each
+curve, however many vectors there are.  So the part of a curve that a query is
+compared with grows with the table: by wider windows first, then by more.
+
 Vectors that occur many times are one point: they would otherwise fill whole
 windows.  The point keeps the smallest ids among its copies.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +32,13 @@ from basketflow.operators.topk import top_k_per_group
 
 NEIGHBOURS = 5
 CURVES = 12
-WINDOW_ROWS = 2048
+# A query is compared with at least this share of each curve.
+SHARE = 0.08
+# Windows are no narrower than the first while the second allows it; a task holds one window.
+LEAST_ROWS = 2048
+WINDOW_ROWS = 16_384
+# Queries compared with a window at a time.
+BLOCK = 256
 # Each projection has so many axes, cut into 2**BITS cells between -SPAN and SPAN.
 AXES = 16
 BITS = 3
@@ -73,6 +84,13 @@ def _projections(size: int, curves: int) -> list[tuple[np.ndarray, np.ndarray]]:
     ]
 
 
+def window_plan(points: int, window_rows: int = WINDOW_ROWS) -> tuple[int, int]:
+    """Rows of a window, and how many windows on either side of its own a query is compared with."""
+    wanted = SHARE * points
+    rows = min(max(math.ceil(wanted / 3), LEAST_ROWS), window_rows)
+    return rows, max(1, math.ceil((wanted / rows - 1) / 2))
+
+
 def _usable(vector: Column) -> Column:
     """True for vectors of finite numbers that are not all zero."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
@@ -103,7 +121,8 @@ def nearest_neighbours(
     vec_id and vectors that are null, zero, or hold null or non-finite numbers
     take no part.  Vectors of another length than the most common one are
     compared among themselves only if they are the most common, so they take
-    no part either.  Repeated rows count once.
+    no part either.  Repeated rows count once.  Windows have at most
+    ``window_rows`` rows.
     """
     read = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
     read = read.where(F.col("vec_id").isNotNull() & _usable(F.col("vector")))
@@ -112,6 +131,7 @@ def nearest_neighbours(
     read = read.where(F.size("vector") == size)
     # One id more than neighbours are asked for, as the query itself may be among them.
     points = freeze(distinct_points(read, neighbours + 1), "points")
+    rows_each, reach = window_plan(points.count(), window_rows)
     projections = _projections(size, curves)
 
     def keys(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,7 +153,7 @@ def nearest_neighbours(
     # but a few rows at the end of one.
     placed = freeze(
         row_positions(curved, ["curve", "key", "point"], "place")
-        .withColumn("window", F.floor((F.col("place") - 1) / window_rows))
+        .withColumn("window", F.floor((F.col("place") - 1) / rows_each))
         .select("curve", "window", "point"),
         "curve-windows",
     )
@@ -146,26 +166,30 @@ def nearest_neighbours(
     )
     sought = (
         placed.join(asked.select("point").distinct(), "point")
-        .select("point", F.explode(F.array(F.col("window") - 1, F.col("window"), F.col("window") + 1)).alias("window"))
+        .select("point", F.explode(F.sequence(F.col("window") - reach, F.col("window") + reach)).alias("window"))
         .distinct()
         .join(points.select("point", "vector"), "point")
         .select(F.col("window").alias("near"), F.col("point").alias("query"), F.col("vector").alias("asked"))
     )
 
     def rank(queries: pd.DataFrame, window: pd.DataFrame) -> pd.DataFrame:
-        columns = ["query", "point", "score"]
+        found = [pd.DataFrame({"query": [], "point": [], "score": []})]
         if not len(queries) or not len(window):
-            return pd.DataFrame({"query": [], "point": [], "score": []})
+            return found[0]
         window = window.drop_duplicates("candidate")  # a window can span the ends of two curves
         held = np.stack(window["held"].to_numpy())
-        asked = np.stack(queries["asked"].to_numpy())
-        cosine = (asked @ held.T) / np.outer(np.linalg.norm(asked, axis=1), np.linalg.norm(held, axis=1))
+        held /= np.linalg.norm(held, axis=1, keepdims=True)
         # Every point has at least one id besides the query's, save the query's own point.
-        best = np.argsort(-cosine, axis=1, kind="stable")[:, : neighbours + 1]
-        kth = np.take_along_axis(cosine, best, 1)[:, -1:]
-        row, column = np.nonzero(cosine >= kth - 1e-12)
-        found = (queries["query"].to_numpy()[row], window["candidate"].to_numpy()[column], cosine[row, column])
-        return pd.DataFrame(dict(zip(columns, found)))
+        last = max(len(held) - neighbours - 1, 0)
+        for first in range(0, len(queries), BLOCK):
+            block = queries.iloc[first : first + BLOCK]
+            asked = np.stack(block["asked"].to_numpy())
+            cosine = (asked / np.linalg.norm(asked, axis=1, keepdims=True)) @ held.T
+            kth = np.partition(cosine, last, axis=1)[:, last : last + 1]
+            row, column = np.nonzero(cosine >= kth - 1e-12)
+            near = (block["query"].to_numpy()[row], window["candidate"].to_numpy()[column], cosine[row, column])
+            found.append(pd.DataFrame(dict(zip(found[0].columns, near))))
+        return pd.concat(found[1:])
 
     found = (
         sought.groupBy("near")

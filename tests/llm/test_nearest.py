@@ -54,6 +54,15 @@ def test_recall_of_narrow_windows(spark):
     assert hits >= 0.9 * 5 * len(want)
 
 
+def test_recall_holds_when_the_table_outgrows_its_windows(spark):
+    vectors = np.random.default_rng(5).normal(size=(6000, 64)).astype(np.float32)
+    got = found(nearest.nearest_neighbours(table(spark, enumerate(vectors)), F.col("vec_id") % 10 == 0, window_rows=64))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    want = np.argsort(-(unit[::10] @ unit.T), axis=1)[:, 1:6]  # the first is the query itself
+    hits = sum(len(set(near) & {i for i, _ in got[10 * q]}) for q, near in enumerate(want.tolist()))
+    assert hits >= 0.9 * want.size
+
+
 def test_hilbert_curve_visits_neighbouring_cells():
     for axes, bits in ((2, 4), (3, 3)):
         cells = np.stack(np.meshgrid(*[np.arange(1 << bits)] * axes), -1).reshape(-1, axes)
