@@ -1,6 +1,6 @@
 """Products that each customer is likely to buy next, learned from all purchases.
 
-A product's neighbours are those most often on the same invoice.  A customer's
+A product's neighbours are all that share two or more invoices with it.  A customer's
 score for a product adds up how strongly its purchases point there; the
 best-selling products fill the list of customers whose purchases say little.
 """
@@ -14,20 +14,16 @@ from basketflow.operators import ranking
 from basketflow.plans.products import product_pairs
 
 
-def product_neighbours(silver: DataFrame, neighbours: int = 50, min_support: float = 0.001) -> DataFrame:
+def product_neighbours(silver: DataFrame) -> DataFrame:
     """``stockcode, neighbour, weight``: the share of a code's invoices that also hold the neighbour."""
-    pairs = ranking.freeze(product_pairs(silver, min_support), "product-pairs")
+    pairs = ranking.freeze(product_pairs(silver, min_support=0.0), "product-pairs")
     # Confidence is given for the first code; the second code's follows from lift.
-    links = pairs.select(F.col("item_a").alias("stockcode"), F.col("item_b").alias("neighbour"), F.col("confidence").alias("weight")).unionAll(
+    return pairs.select(F.col("item_a").alias("stockcode"), F.col("item_b").alias("neighbour"), F.col("confidence").alias("weight")).unionAll(
         pairs.select("item_b", "item_a", F.col("lift") * F.col("support") / F.col("confidence"))
     )
-    best = Window.partitionBy("stockcode").orderBy(F.desc("weight"), "neighbour")
-    return links.withColumn("_place", F.row_number().over(best)).where(F.col("_place") <= neighbours).drop("_place")
 
 
-def recommend_products(
-    silver: DataFrame, k: int = 10, neighbours: int = 50, min_support: float = 0.001
-) -> DataFrame:
+def recommend_products(silver: DataFrame, k: int = 10) -> DataFrame:
     """``customer_id, rank, stockcode, score``: ``k`` products per customer that it has not bought yet.
 
     Customers get fewer only if fewer products are left.  Lines without a
@@ -36,7 +32,7 @@ def recommend_products(
     lines = silver.where(F.col("stockcode").isNotNull())
     bought = ranking.freeze(lines.select("customer_id", "stockcode").distinct(), "bought-products")
     linked = (
-        bought.join(product_neighbours(lines, neighbours, min_support), "stockcode")
+        bought.join(product_neighbours(lines), "stockcode")
         .groupBy("customer_id", F.col("neighbour").alias("stockcode"))
         .agg(F.sum("weight").alias("score"))
     )

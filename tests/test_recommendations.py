@@ -22,6 +22,17 @@ def test_held_out_products_come_first(spark):
     assert [r["stockcode"] for r in sorted(got, key=lambda r: r["rank"]) if r["customer_id"] == 99] == ["A0", "A1", "A2"]
 
 
+def test_rare_pairs_and_all_neighbours_count(spark):
+    lines = [(c, f"i{c}", "best", 1) for c in range(3000)]
+    # Two of over 3000 invoices hold both R1 and R2; H shares two invoices with each of 60 products.
+    lines += [(c, f"r{c}", p, 1) for c in (5000, 5001) for p in ("R1", "R2")] + [(5002, "r", "R1", 1), (5003, "h", "H", 1)]
+    lines += [(6000 + c, f"h{c}", p, 1) for c in range(120) for p in ("H", f"N{c // 2}")]
+    silver = spark.createDataFrame(lines, "customer_id long, invoice string, stockcode string, quantity long")
+    got = recommend_products(silver, k=60).where("customer_id in (5002, 5003) and score > 0").collect()
+    assert [r["stockcode"] for r in got if r["customer_id"] == 5002] == ["R2"]
+    assert {r["stockcode"] for r in got if r["customer_id"] == 5003} == {f"N{i}" for i in range(60)}
+
+
 def test_every_customer_gets_ten_new_products(spark, tables_medium):
     got = queries.product_recommendations(spark, tables_medium).cache()
     bought = queries.silver_lines(spark, tables_medium).select("customer_id", "stockcode").distinct()
