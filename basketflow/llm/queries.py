@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from basketflow.llm import byte_bpe as bpe
 from basketflow.llm import licenses as license_scan
 from basketflow.llm import secrets as secret_scan
-from basketflow.llm import context_tree, exact_dedup, kneser_ney, line_dedup, mixing, nearest, simhash
+from basketflow.llm import (
+    context_tree,
+    exact_dedup,
+    kneser_ney,
+    line_dedup,
+    mixing,
+    nearest,
+    phrase_index,
+    simhash,
+)
 from basketflow.llm.text import read_table
 
 
@@ -107,3 +116,16 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth vector."""
     return nearest.nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document that repeat ten or more consecutive words of a benchmark item."""
+    items = read_table(spark, folder, "benchmark")
+    return phrase_index.contamination(read_table(spark, folder, "documents"), items).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )

@@ -41,3 +41,9 @@ def batches(rows: Iterator[pa.RecordBatch], limit: int = 1 << 23) -> Iterator[pa
 
 def text_or_empty(column: str | Column = "text") -> Column:
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit(""))
+
+
+def lower_ascii(text: Column) -> Column:
+    """``text`` with A-Z in lower case and all other characters as they are."""
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    return F.when(F.lower(text) == text, text).otherwise(F.translate(text, letters, letters.lower()))
