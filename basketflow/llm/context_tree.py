@@ -33,8 +33,8 @@ from basketflow.operators.ranking import freeze
 DEPTH = 5
 SMOOTHING = 0.1
 # Words sent to every task; the others meet their counts in a join.
-TABLE_WORDS = 300_000
-HELD_WORDS = 1_000_000
+TABLE_WORDS = 200_000
+HELD_WORDS = 300_000
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -57,6 +57,12 @@ def _count(docs: DataFrame, depth: int) -> DataFrame:
             found.clear()
             return batch
 
+        def flush_grams(end: bool = False) -> Iterator[pa.RecordBatch]:
+            for grams, n in counts.hand_over(end):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.nulls(len(grams), pa.binary()), pa.array(grams), pa.array(n)], ["word", "gram", "n"]
+                )
+
         for batch in batches(rows):
             split = [words(t) for t in texts(batch["text"])]
             held = batch["held_out"].to_pylist()
@@ -65,16 +71,11 @@ def _count(docs: DataFrame, depth: int) -> DataFrame:
                     found.update(own)
             for out in (False, True):
                 counts.add([b" ".join(own) for own, h in zip(split, held) if h == out], counted=not out)
+            yield from flush_grams()
             if len(found) > HELD_WORDS:
                 yield flush_words()
         yield flush_words()
-        grams, n = counts.take()
-        for first in range(0, len(grams), HELD_WORDS):
-            part = slice(first, first + HELD_WORDS)
-            yield pa.RecordBatch.from_arrays(
-                [pa.nulls(len(grams[part]), pa.binary()), pa.array(grams[part]), pa.array(n[part])],
-                ["word", "gram", "n"],
-            )
+        yield from flush_grams(end=True)
 
     partial = docs.select("text", held_out().alias("held_out")).mapInArrow(run, "word binary, gram long, n long")
     return partial.groupBy("word", "gram").agg(F.sum("n").alias("n"))
@@ -181,13 +182,13 @@ def score_documents(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
 
     context = docs.sparkSession.sparkContext
     common = most_frequent(vocabulary, "n", TABLE_WORDS).toArrow()
-    word_table = context.broadcast(dict(zip(common["word"].to_pylist(), common["n"].to_pylist())))
+    logs = np.log10(common["n"].to_numpy() + SMOOTHING) - norm
+    word_table = context.broadcast(dict(zip(common["word"].to_pylist(), logs.tolist())))
     tree_table = context.broadcast(gram_table(most_frequent(scores, "n", TABLE_GRAMS), "log10"))
     end_score = math.log10(trained + SMOOTHING) - norm
 
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = word_table.value
-        logs = {w: math.log10(n + SMOOTHING) - norm for w, n in counts.items()}
+        logs = word_table.value
         for batch in batches(rows):
             split = [words(t) for t in texts(batch["text"])]
             joined = [b" ".join(own) for own in split]

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 SLICE = 1 << 20
 # Tables up to this many grams are sent to the tasks; rarer grams are joined.
-TABLE_GRAMS = 4_000_000
+TABLE_GRAMS = 2_000_000
+# A counting task hands over its counts when it holds this many grams.
+HELD_GRAMS = 2_000_000
 _FREE = ~np.uint64(0)
 
 
@@ -71,9 +73,16 @@ class GramCounts:
     def take(self) -> tuple[np.ndarray, np.ndarray]:
         self._merge()
         grams, counts = (self.grams[0], self.counts[0]) if self.grams else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
-        self.grams, self.counts = [], []
+        self.grams, self.counts, self.merged = [], [], 0
         return grams.view(np.int64), counts
 
+    def hand_over(self, end: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Counts in slices, once there are many or at the ``end``; a gram may come again later."""
+        if end or self.merged > HELD_GRAMS:
+            grams, counts = self.take()
+            for first in range(0, len(grams), SLICE):
+                yield grams[first : first + SLICE], counts[first : first + SLICE]
+
 
 class GramTable:
     """A value for each of many grams, found by open addressing on whole arrays."""
