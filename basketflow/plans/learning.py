@@ -14,8 +14,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.functions.dates import add_one_day, elapsed_days
@@ -132,6 +131,26 @@ def churn_training_set(silver: DataFrame, horizon_days: int = 90) -> DataFrame:
     return _logged(labelled.withColumn("churned", F.when(F.col("_active").isNull(), 1.0).otherwise(0.0)).drop("_active"))
 
 
+def _fit_churn(train: DataFrame) -> Column:
+    """``churn_probability`` of a row of ``_logged`` features, as column arithmetic with the fitted weights.
+
+    A fitted model keeps its training summary, and with it the session, which
+    can't always be sent to the tasks; its weights can.
+    """
+    inputs = [f"l_{c}" for c in FEATURE_COLUMNS]
+    stages = [
+        VectorAssembler(inputCols=inputs, outputCol="_raw"),
+        StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
+        LogisticRegression(featuresCol="features", labelCol="churned", maxIter=100, regParam=0.01),
+    ]
+    _, scaler, model = Pipeline(stages=stages).fit(train).stages
+    margin = F.lit(float(model.intercept))
+    for name, weight, mean, deviation in zip(inputs, model.coefficients, scaler.mean, scaler.std):
+        if deviation > 0:  # a feature that is always the same tells nothing
+            margin = margin + F.lit(float(weight / deviation)) * (F.col(name) - float(mean))
+    return (1 / (1 + F.exp(-margin))).alias("churn_probability")
+
+
 def churn_risk_model(silver: DataFrame, horizon_days: int = 90, seed: int = 7, test_share: float = 0.2):
     """Train a churn classifier and score every customer on its current features.
 
@@ -142,19 +161,13 @@ def churn_risk_model(silver: DataFrame, horizon_days: int = 90, seed: int = 7, t
     ensure_checkpoint_dir(silver.sparkSession)
     train_all = freeze(churn_training_set(silver, horizon_days), "churn-train")
     train, test = train_all.randomSplit([1 - test_share, test_share], seed=seed)
-    inputs = [f"l_{c}" for c in FEATURE_COLUMNS]
-    pipeline = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=inputs, outputCol="_raw"),
-            StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
-            LogisticRegression(featuresCol="features", labelCol="churned", maxIter=100, regParam=0.01),
-        ]
-    )
-    model = pipeline.fit(train)
+    churn_probability = _fit_churn(train)
 
     def auc() -> float | None:
-        evaluator = BinaryClassificationEvaluator(labelCol="churned", metricName="areaUnderROC")
-        value = evaluator.evaluate(model.transform(test))
+        evaluator = BinaryClassificationEvaluator(
+            rawPredictionCol="churn_probability", labelCol="churned", metricName="areaUnderROC"
+        )
+        value = evaluator.evaluate(test.select("churned", churn_probability))
         return None if math.isnan(value) else value
 
     dated = silver.where(F.col("invoicedate").isNotNull())
@@ -167,18 +180,9 @@ def churn_risk_model(silver: DataFrame, horizon_days: int = 90, seed: int = 7, t
         elapsed_days(F.min("invoicedate"), F.first("_now")).alias("tenure"),
         F.count(F.lit(1)).alias("lines"),
     )
-    # Written first: the model's own objects can't be sent along with the
-    # generated code of an aggregation.
-    scored = model.transform(_logged(freeze(current, "churn-current")))
-    probability = vector_to_array(F.col("probability")).getItem(1)
-    out = scored.select(
-        "customer_id",
-        "recency",
-        "frequency",
-        "monetary",
-        probability.alias("churn_probability"),
-        (F.col("prediction") == 1.0).alias("predicted_churn"),
-    )
+    out = _logged(current).select(
+        "customer_id", "recency", "frequency", "monetary", churn_probability
+    ).withColumn("predicted_churn", F.col("churn_probability") > 0.5)
     return out, auc
 
 

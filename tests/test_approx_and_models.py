@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from basketflow import queries
@@ -109,6 +110,9 @@ def test_kmeans_laws(spark, tables_small):
 
 
 def test_churn_model_beats_chance(spark, tables_medium):
+    # An observed query earlier in the session must not keep the model from being sent to the tasks.
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
     scores, auc = learning.churn_risk_model(queries.silver_lines(spark, tables_medium))
     rows = scores.collect()
     assert auc() > 0.6
