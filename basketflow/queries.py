@@ -18,9 +18,11 @@ from basketflow.plans import (
     cancellations,
     customers,
     export,
+    history,
     ingest,
     learning,
     products,
+    publishing,
     quality,
     recommendations,
     refresh,
@@ -34,6 +36,7 @@ from basketflow.plans.gold import GoldTables
 from basketflow.plans.silver import clean_lines
 from basketflow.session import ensure_checkpoint_dir
 from basketflow.sources import tables, workbook
+from basketflow.sources.versions import VersionedTables
 
 
 def _new_path(spark: SparkSession, label: str) -> str:
@@ -316,6 +319,22 @@ def refresh_after_uploads(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.refresh_after_uploads(*upload_tables(spark, folder))
 
 
+def publish_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish a version for each day of uploads, below a new folder inside the checkpoint folder."""
+    store = VersionedTables(spark, _new_path(spark, "versions"))
+    return publishing.publish_daily(bronze_lines(spark, folder), *upload_tables(spark, folder), store)
+
+
+def dimension_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the histories of customers' countries and products' descriptions and return both."""
+    return history.store_histories(silver_lines(spark, folder))
+
+
+def sales_at_time_of_sale(spark: SparkSession, folder: str) -> DataFrame:
+    silver = silver_lines(spark, folder)
+    return history.sales_at_time_of_sale(silver, history.store_histories(silver))
+
+
 def row_audit(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.row_audit(bronze_lines(spark, folder))
 
