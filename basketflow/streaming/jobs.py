@@ -60,6 +60,13 @@ def read_bronze_stream(spark: SparkSession, folder: str, files_per_batch: int |
     return reader.parquet(folder)
 
 
+def read_upload_sheet_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    reader = spark.readStream.schema(schemas.UPLOAD_SHEETS)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
+
+
 def read_upload_row_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schemas.UPLOAD_ROWS)
     if files_per_batch:
@@ -123,16 +130,18 @@ def dedup_bronze(
         return _append_files(stream.dropDuplicates(LINEAGE), path, checkpoint, "dedup_bronze")
 
 
-def _batch_folder_writer(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            f"{path.rstrip('/')}/batch={batch_id}"
-        )
+def write_batch_folder(path: str, batch: DataFrame, batch_id: int) -> None:
+    """Write the changed keys of one batch, replacing what an earlier attempt at it wrote."""
+    batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+        f"{path.rstrip('/')}/batch={batch_id}"
+    )
 
-    return write
+
+def _batch_folder_writer(path: str):
+    return lambda batch, batch_id: write_batch_folder(path, batch, batch_id)
 
 
-def _latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """Newest row of every key among the per-batch folders written by a keyed job."""
     rows = spark.read.parquet(path)
     newest = Window.partitionBy(*keys).orderBy(F.desc("_batch"))
@@ -164,7 +173,7 @@ def sales_by_month(stream: DataFrame, path: str, checkpoint: str, state_partitio
 
 
 def read_sales_by_month(spark: SparkSession, path: str) -> DataFrame:
-    latest = _latest_per_key(spark, path, ["month"])
+    latest = latest_per_key(spark, path, ["month"])
     return latest.select("month", F.col("revenue_exact").cast("double").alias("revenue"), "lines")
 
 
@@ -195,7 +204,7 @@ def customer_invoice_totals(
 
 def read_customer_metrics(spark: SparkSession, path: str) -> DataFrame:
     """Per customer last purchase, distinct invoices and exact spend from the running pair totals."""
-    pairs = _latest_per_key(spark, path, ["customer_id", "invoice"])
+    pairs = latest_per_key(spark, path, ["customer_id", "invoice"])
     return pairs.groupBy("customer_id").agg(
         F.max("last_purchase").alias("last_purchase"),
         F.count("invoice").alias("frequency"),
