@@ -7,7 +7,7 @@ import re
 import zipfile
 from xml.sax.saxutils import escape
 
-from basketflow.sources import workbook
+from basketflow.sources import workbook, workbook_format
 
 CONTENT_TYPES = """<?xml version="1.0" encoding="UTF-8"?>
 <Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">
@@ -126,3 +126,62 @@ def test_rows_without_references_same_names_and_damaged_files(spark, tmp_path):
         ("a.xlsx", 1, "1", 5), ("a.xlsx", 1, "2", 5), ("a.xlsx", 2, "1", 6), ("a.xlsx", 2, "2", 6)
     ]
     assert [r["path"].rsplit("/", 1)[1] for r in workbook.unreadable_files(contents).collect()] == ["cut.xlsx"]
+
+
+def _edit(path, part: str, old: str, new: str) -> None:
+    """Replace text inside one part of a workbook."""
+    with zipfile.ZipFile(path) as z:
+        parts = {n: z.read(n) for n in z.namelist()}
+    assert old.encode() in parts[part]
+    parts[part] = parts[part].replace(old.encode(), new.encode())
+    with zipfile.ZipFile(path, "w") as z:
+        for name, content in parts.items():
+            z.writestr(name, content)
+
+
+def _rows(spark, folder):
+    return [r.asDict() for r in workbook.read_workbooks(spark, str(folder)).orderBy("row_num").collect()]
+
+
+def test_values_do_not_depend_on_how_they_are_stored(spark, tmp_path):
+    headers = ["Description", "Quantity", "InvoiceDate", "Price"]
+    odd = [["hint", 1, 100, 0.00001], ["two", 2, 101, 2e20], ["three", 3, dt.datetime(2025, 1, 2), 1.5]]
+    write_xlsx(tmp_path / "a.xlsx", {"S": [headers, *odd]})
+    _edit(tmp_path / "a.xlsx", "xl/sharedStrings.xml", "<t>hint</t>", "<r><t>Tea </t></r><r><t>set_x000A_</t></r><rPh><t>TI</t></rPh>")
+    sheet = "xl/worksheets/sheet1.xml"
+    _edit(tmp_path / "a.xlsx", sheet, '<c r="C2"><v>100</v>', '<c r="C2" t="d"><v>2025-12-01T08:26:00.4</v>')
+    _edit(tmp_path / "a.xlsx", sheet, '<c r="C3"><v>101</v>', '<c r="C3" s="1"><v>9e12</v>')  # no such date
+    a, b, c = _rows(spark, tmp_path)
+    assert a["description"] == "Tea set\n" and a["price"] == 0.00001
+    assert a["invoicedate"] == dt.datetime(2025, 12, 1, 8, 26)
+    assert b["invoicedate"] is None and b["quantity"] == 2 and b["price"] == 2e20
+    assert c["invoicedate"] == dt.datetime(2025, 1, 2)
+
+
+def test_a_damaged_later_sheet_takes_back_the_whole_file(spark, tmp_path):
+    for name in ("good", "bad"):
+        write_xlsx(tmp_path / f"{name}.xlsx", {"A": [["Invoice"], [1], [2]], "B": [["Invoice"], ["text"]]})
+    _edit(tmp_path / "bad.xlsx", "xl/worksheets/sheet2.xml", '<c r="A2" t="s"><v>2</v>', '<c r="A2" t="s"><v>77</v>')
+    contents = workbook.workbook_contents(workbook.workbook_files(spark, str(tmp_path)))
+    rows = workbook.typed_workbook_rows(contents).collect()
+    assert sorted((r["source_file"], r["invoice"]) for r in rows) == [("good.xlsx", i) for i in ("1", "2", "text")]
+    assert [r["path"].rsplit("/", 1)[1] for r in workbook.unreadable_files(contents).collect()] == ["bad.xlsx"]
+
+
+def test_format_reads_one_sheet_per_partition(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workbook, "BATCH_ROWS", 2)
+    (tmp_path / "sub").mkdir()
+    write_xlsx(tmp_path / "a.xlsx", {"A": [["Invoice"], *[[i] for i in range(7)]], "B": [["Invoice"], [9]], "Empty": []})
+    write_xlsx(tmp_path / "sub" / "b.xlsx", {"A": [["Quantity", "Invoice"], [3, "x"]]})
+    (tmp_path / "cut.xlsx").write_bytes((tmp_path / "a.xlsx").read_bytes()[:300])
+    workbook_format.register(spark)
+    read = spark.read.format("workbook").load(str(tmp_path))
+    assert read.rdd.getNumPartitions() == 5
+    contents = workbook.without_damaged_files(read)
+    want = workbook.workbook_contents(workbook.workbook_files(spark, str(tmp_path)))
+
+    def plain(df):
+        return sorted((r["path"].rsplit("/", 1)[1], str(r["sheet"]), r["row_num"], r["cells"]) for r in df.collect())
+
+    assert plain(contents) == plain(want)
+    assert workbook.typed_workbook_rows(contents).count() == 9
