@@ -69,6 +69,10 @@ class Encoder:
             found.add_word(token)
         return found
 
+    @cached_property
+    def longest_token(self) -> int:
+        return max(map(len, self.ranks))
+
     @cached_property
     def pieces(self) -> dict[str, bytes]:
         return {}
@@ -109,11 +113,15 @@ class Encoder:
         text, ranks = data.decode("latin-1"), self.by_text
         if text in ranks:
             return [ranks[text]]
-        longest, compatible, size = self.automaton.longest_prefix, self.compatible, len(text)
+        compatible, size, reach = self.compatible, len(text), self.longest_token
+
+        def longest(start: int) -> int:
+            return self.automaton.longest_prefix(text[start : start + reach])
+
         chosen: list[int] = []
         ends = [0]  # where each chosen token ends, after the start
         dead = set()  # places from which no compatible sequence goes on
-        end = longest(text)
+        end = longest(0)
         while ends[-1] < size:
             start = ends[-1]
             # Nothing longer than ``end`` is a token here; try what is left, longest first.
@@ -122,7 +130,7 @@ class Encoder:
                 if token is not None and end not in dead and (not chosen or compatible(chosen[-1], token)):
                     chosen.append(token)
                     ends.append(end)
-                    end += longest(text[end:])
+                    end += longest(end)
                     break
                 end -= 1
             else:

@@ -35,7 +35,7 @@ LEAST_DOCUMENTS = 10
 BUCKETS = 4096
 SLOTS = 4
 SHARD_LINES = 7000
-# Filters larger than this are not sent to the tasks; lines are joined instead.
+# Filters larger than this are not sent to the tasks; lines go to their filter's shard instead.
 BROADCAST_BYTES = 64 << 20
 
 _EMPTY = xxhash.xxh3_128_digest(b"")
@@ -131,10 +131,15 @@ def _document_lines(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "low long, high long")
 
 
+def _with_shard(lines: DataFrame, shards: int) -> DataFrame:
+    """Add ``shard``, as ``shard_of`` numbers it."""
+    shard = f"cast(pmod(pmod(low, {shards}) + if(low < 0, {(1 << 64) % shards}, 0), {shards}) as int)"
+    return lines.withColumn("shard", F.expr(shard))
+
+
 def _change_filters(filters: DataFrame | None, changes: DataFrame, shards: int) -> DataFrame:
     """Enter lines with ``step`` 1 into their shard's filter and take those with -1 out."""
-    shard = f"cast(pmod(pmod(low, {shards}) + if(low < 0, {(1 << 64) % shards}, 0), {shards}) as int)"
-    keyed = changes.withColumn("shard", F.expr(shard))
+    keyed = _with_shard(changes, shards)
 
     def run(old: pd.DataFrame, new: pd.DataFrame) -> pd.DataFrame:
         cells = np.frombuffer(old["cells"].iloc[0], np.uint32).reshape(-1, SLOTS).copy() if len(old) else None
@@ -246,7 +251,7 @@ def drop_shared_lines(
     """
     docs = docs.select("doc_id", "text") if report else docs
     if index.shards * BUCKETS * SLOTS * 4 > broadcast_bytes:
-        return _drop_by_join(docs, index, report)
+        return _drop_by_shard(docs, index, report)
     cells = np.zeros((index.shards, BUCKETS, SLOTS), np.uint32)
     for row in index.filters.collect():
         cells[row.shard] = np.frombuffer(row.cells, np.uint32).reshape(-1, SLOTS)
@@ -263,8 +268,22 @@ def drop_shared_lines(
     return _rewrite(docs, shared, report)
 
 
-def _drop_by_join(docs: DataFrame, index: LineIndex, report: bool) -> DataFrame:
-    """The same result when the filters are too large to send: join lines with the exact table.
+def _claimed(lines: DataFrame, index: LineIndex) -> DataFrame:
+    """The rows of ``lines`` (distinct ``low, high``) that their shard's filter claims to hold."""
+
+    def run(own: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+        if not len(held):
+            return own[["low", "high"]].iloc[:0]
+        one = CuckooFilter(1, np.frombuffer(held["cells"].iloc[0], np.uint32).reshape(-1, SLOTS))
+        digests = own[["low", "high"]].to_numpy(np.int64).view(np.uint64).reshape(-1, 2)
+        return own[["low", "high"]][one.contains(digests)]
+
+    keyed = _with_shard(lines, index.shards).groupBy("shard")
+    return keyed.cogroup(index.filters.groupBy("shard")).applyInPandas(run, "low long, high long")
+
+
+def _drop_by_shard(docs: DataFrame, index: LineIndex, report: bool) -> DataFrame:
+    """The same result when the filters are too large to send: each distinct line visits its shard once.
 
     Which lines go depends on the text alone, so equal texts share one row
     here and documents find it by a digest of their text.
@@ -283,8 +302,11 @@ def _drop_by_join(docs: DataFrame, index: LineIndex, report: bool) -> DataFrame:
     def text_key(text: pd.Series) -> pd.Series:
         return text.map(lambda t: xxhash.xxh3_128_digest((t or "").encode()))
 
-    lines = docs.select("text").mapInArrow(run, "text_key binary, low long, high long").distinct()
-    frequent = index.counts.where(F.col("documents") >= index.least_documents).select("low", "high")
+    lines = freeze(docs.select("text").mapInArrow(run, "text_key binary, low long, high long").distinct(), "text-lines")
+    # The exact table settles what a filter claims by mistake.
+    frequent = _claimed(lines.select("low", "high").distinct(), index).join(
+        index.counts.where(F.col("documents") >= index.least_documents), ["low", "high"], "left_semi"
+    )
     gone = (
         lines.join(frequent, ["low", "high"])
         .groupBy("text_key")

@@ -3,16 +3,21 @@
 The patterns' matches serve as labelled examples.  For each kind, examples are
 merged into a probabilistic automaton by grammar inference (ALERGIA, Carrasco
 and Oncina, 1994): a prefix tree of character classes whose states are merged
-when their continuations are statistically alike.  Every other token-like
-string of the texts is scored by its likelihood under each automaton, and
-those as likely as real examples are reported too.
+when their continuations are statistically alike.  Examples with different
+alphabets, such as hex digits in either case, have automata of their own, so
+that a rare format isn't merged into a frequent one.  One more automaton learns
+from ordinary strings.  Every other token-like string of the texts is scored
+by its likelihood under each automaton; reported are those that are as likely
+as real examples and likelier to be one than to be ordinary.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
-from collections import defaultdict
+import zlib
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -29,18 +34,21 @@ _ASSIGN = re.compile(
 _KEYWORDS = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
 _ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
 _HEX = re.compile(rb"[0-9a-f]+")
-_TOKEN = re.compile(rb"[A-Za-z0-9+/_.=-]+")
 LEAST = {"assign": 6, "access": 20, "hex": 24}
-# Strings shorter than this say too little about their format.
-TOKEN_BYTES = 16
+# Everything as long as the shortest credential.
+_TOKEN = re.compile(rb"[A-Za-z0-9+/_.=-]{6,}")
 
 # Formats are learned from at most this many different examples of each kind,
 # chosen by hash.
 EXAMPLES = 5000
 # Probability of wrongly telling two like states apart.
 ALPHA = 0.01
-# A string is reported if it is as likely, per character, as all but this share of the examples.
+# A string fits a format if its likelihood per character lies among those of all but this share of the examples.
 UNLIKELY = 0.01
+# It must be likelier under the format than as an ordinary string by this many bits.
+ORDINARY_BITS = 4
+# Shapes of strings whose scores a task remembers.
+REMEMBERED = 300_000
 
 
 def _mask(members: bytes) -> bytes:
@@ -49,7 +57,6 @@ def _mask(members: bytes) -> bytes:
 
 
 _HEX_MASK = _mask(b"0123456789abcdef")
-_TOKEN_MASK = _mask(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-")
 
 
 def _runs(text: bytes, mask: bytes, pattern: re.Pattern, least: int) -> Iterator[tuple[int, int]]:
@@ -78,6 +85,9 @@ _CLASSES = bytes.maketrans(
 )
 
 
+LENGTH_CLASSES = 64
+
+
 class FormatAutomaton:
     """Probabilistic automaton over character classes, learned from examples by merging prefix-tree states."""
 
@@ -97,26 +107,26 @@ class FormatAutomaton:
                 at = self.next[at][symbol]
             self.ended[at] += 1
         self._margin = math.sqrt(0.5 * math.log(2 / alpha))
-        kept, border = [0], list(self.next[0].items())
-        border = [(0, symbol) for symbol, _ in border]
-        while border:
-            parent, symbol = border.pop(0)
-            state = self.next[parent][symbol]
-            if state in kept:
-                continue
-            for other in kept:
-                if self._alike(other, state):
-                    self.next[parent][symbol] = other
-                    self._fold(other, state)
-                    border += [(other, s) for s, to in self.next[other].items() if to not in kept and (other, s) not in border]
-                    break
-            else:
-                kept.append(state)
-                border += [(state, s) for s in self.next[state]]
+        kept, tree = [0], True
+        while tree:
+            # Merging can move trees below any kept state, so all their edges are looked at again.
+            tree = [(s, symbol, to) for s in kept for symbol, to in self.next[s].items() if to not in kept]
+            if tree:
+                # The state that most examples reach is judged on the firmest ground.
+                parent, symbol, state = max(tree, key=lambda edge: (self._count(edge[2]), -edge[2]))
+                for other in kept:
+                    if self._alike(other, state):
+                        self.next[parent][symbol] = other
+                        self._fold(other, state)
+                        break
+                else:
+                    kept.append(state)
         # Merging forgets how long the examples are.
-        self.lengths = {len(e) for e in examples}
-        floor = sorted(self.rate(e) for e in examples)
-        self.least = floor[int(len(floor) * UNLIKELY)] if floor else math.inf
+        self.lengths = Counter(_length_class(len(e)) for e in examples)
+        self.examples = len(examples)
+        rates = sorted(self.bits(e.translate(_CLASSES)) / (len(e) + 1) for e in examples)
+        tail = int(len(rates) * UNLIKELY / 2)
+        self.range = (rates[tail], rates[-1 - tail]) if rates else (math.inf, math.inf)
 
     def _count(self, state: int) -> int:
         return self.ended[state] + sum(self.passed[state].values())
@@ -153,49 +163,116 @@ class FormatAutomaton:
                 else:
                     self.next[into][symbol] = to
 
-    def accepts(self, token: bytes) -> bool:
-        """True if the token is as long as some example and as likely as nearly all of them."""
-        return len(token) in self.lengths and self.rate(token) >= self.least
-
-    def rate(self, token: bytes) -> float:
-        """Log2 likelihood per character, the end included; minus infinity for what no example led to."""
-        at, total = 0, 0.0
-        for symbol in token.translate(_CLASSES):
+    def bits(self, shape: bytes) -> float:
+        """Log2 likelihood of a string of character classes; minus infinity for what no example led to."""
+        at = 0
+        total = math.log2((self.lengths[_length_class(len(shape))] + 1) / (self.examples + LENGTH_CLASSES))
+        for symbol in shape:
             count = self.passed[at].get(symbol)
             if not count:
                 return -math.inf
-            total += math.log2(count / self._count(at))
+            total += math.log2(count / (self._count(at) - self.ended[at]))
             at = self.next[at][symbol]
-        if not self.ended[at]:
-            return -math.inf
-        return (total + math.log2(self.ended[at] / self._count(at))) / (len(token) + 1)
+        return total
+
+    def accepts(self, shape: bytes) -> bool:
+        """True if the string is neither less nor more likely than nearly all examples: repetitive strings are more so."""
+        return self.range[0] <= self.bits(shape) / (len(shape) + 1) <= self.range[1]
+
+
+def _length_class(length: int) -> int:
+    """Lengths within about a fifth of each other share a class."""
+    return min(int(4 * math.log2(length)) if length else 0, LENGTH_CLASSES - 1)
+
+
+def _free_tokens(text: bytes, base: list[tuple[int, int, int, int]]) -> Iterator[tuple[int, int]]:
+    """Token-like strings that overlap none of the ``base`` spans, which are sorted by start."""
+    i, covered = 0, 0  # everything up to ``covered`` may overlap a span that starts before the token ends
+    for m in _TOKEN.finditer(text):
+        start, end = m.span()
+        while i < len(base) and base[i][0] < end:
+            covered = max(covered, base[i][2])
+            i += 1
+        if covered <= start:
+            yield start, end
+
+
+def alphabet(shape: bytes) -> tuple[bool, bool, bool]:
+    """Whether a string of character classes has small letters, capitals, and letters that aren't hex digits."""
+    return b"a" in shape or b"g" in shape, b"A" in shape or b"G" in shape, b"g" in shape or b"G" in shape
+
 
+def learn_formats(docs: DataFrame, examples: int = EXAMPLES) -> dict[str, dict[tuple | None, FormatAutomaton]]:
+    """Automata by ``alphabet`` for each kind, and one (by None) for ``ordinary`` strings.
 
-def learn_formats(docs: DataFrame, examples: int = EXAMPLES) -> dict[str, FormatAutomaton]:
-    """An automaton for each kind, from up to ``examples`` different credentials that the patterns find in ``docs``."""
+    Each kind has up to ``examples`` different strings to learn from.
+
+    The examples of a kind are credentials that the patterns find in ``docs``.
+    Ordinary strings are those that no pattern touches and that stand in more
+    than one text, as credentials seldom do.
+    """
 
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Of all other strings, those with the lowest hashes; the same ones in every task.
+        lowest: list[tuple[int, bytes]] = []
+        seen: dict[bytes, int] = {}
         for batch in batches(rows):
-            found = {
-                (KINDS[kind], text[own:end])
-                for text in texts(batch["text"])
-                for _, kind, end, own in base_spans(text)
-                if end - own >= TOKEN_BYTES
-            }
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([k for k, _ in found], pa.string()), pa.array([v for _, v in found], pa.binary())],
-                ["kind", "example"],
-            )
-
-    known = freeze(docs.select("text").mapInArrow(run, "kind string, example binary").distinct(), "credentials")
+            found, others = Counter(), Counter()
+            for text in texts(batch["text"]):
+                base = base_spans(text)
+                found.update({(KINDS[kind], text[own:end]) for _, kind, end, own in base})
+                others.update({text[s:e] for s, e in _free_tokens(text, base)} if base else set(_TOKEN.findall(text)))
+            for token, n in others.items():
+                if token in seen:
+                    seen[token] += n
+                    continue
+                entry = (-zlib.crc32(token), token)
+                if len(lowest) < examples:
+                    heapq.heappush(lowest, entry)
+                elif entry > lowest[0]:
+                    del seen[heapq.heapreplace(lowest, entry)[1]]
+                else:
+                    continue
+                seen[token] = n
+            yield _examples(found)
+        yield _examples({("ordinary", token): n for token, n in seen.items()})
+
+    counted = docs.select("text").mapInArrow(run, "kind string, example binary, texts long")
+    known = freeze(counted.groupBy("kind", "example").agg(F.sum("texts").alias("texts")), "credentials")
     learned = {}
-    for kind in KINDS:
-        chosen = known.where(F.col("kind") == kind).orderBy(F.xxhash64("example"), "example").limit(examples).collect()
-        if chosen:
-            learned[kind] = FormatAutomaton([bytes(r["example"]) for r in chosen])
+    for kind in (*KINDS, "ordinary"):
+        fit = known.where((F.col("kind") == kind) & (F.lit(kind != "ordinary") | (F.col("texts") > 1)))
+        chosen = fit.orderBy(F.crc32("example"), "example").limit(examples).collect()
+        groups = defaultdict(list)
+        for row in chosen:
+            example = bytes(row["example"])
+            groups[None if kind == "ordinary" else alphabet(example.translate(_CLASSES))].append(example)
+        learned[kind] = {letters: FormatAutomaton(own) for letters, own in groups.items()}
     return learned
 
 
+def _examples(found: dict[tuple[str, bytes], int]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array([k for k, _ in found], pa.string()),
+            pa.array([v for _, v in found], pa.binary()),
+            pa.array(found.values(), pa.int64()),
+        ],
+        ["kind", "example", "texts"],
+    )
+
+
+def recognise(formats: dict[str, dict[tuple | None, FormatAutomaton]], shape: bytes) -> int | None:
+    """Number of the kind whose format a string of character classes has, if any."""
+    letters, best, found = alphabet(shape), -math.inf, None
+    for i, kind in enumerate(KINDS):
+        automaton = formats[kind].get(letters)
+        if automaton and len(shape) >= LEAST[kind] and automaton.accepts(shape) and automaton.bits(shape) > best:
+            best, found = automaton.bits(shape), i
+    ordinary = formats["ordinary"].get(None)
+    return found if ordinary is None or best > ordinary.bits(shape) + ORDINARY_BITS else None
+
+
 def find_secrets(docs: DataFrame, examples: int = EXAMPLES) -> DataFrame:
     """``doc_id, spans`` for every row of ``docs``.
 
@@ -207,20 +284,25 @@ def find_secrets(docs: DataFrame, examples: int = EXAMPLES) -> DataFrame:
     """
     formats = docs.sparkSession.sparkContext.broadcast(learn_formats(docs, examples))
 
+    known: dict[bytes, int | None] = {}
+
+    def kind_of(token: bytes) -> int | None:
+        shape = token.translate(_CLASSES)
+        if shape not in known:
+            if len(known) >= REMEMBERED:
+                known.clear()
+            known[shape] = recognise(formats.value, shape)
+        return known[shape]
+
     def spans(text: bytes) -> list[dict]:
         base = base_spans(text)
         found = [(start, kind, end, False) for start, kind, end, _ in base]
-        for start, end in _runs(text, _TOKEN_MASK, _TOKEN, TOKEN_BYTES):
-            if any(start < e and s < end for s, _, e, _ in base):
-                continue
-            token = text[start:end]
-            # Words of prose have no digits.
-            if token.isalpha():
-                continue
-            for kind, automaton in formats.value.items():
-                if automaton.accepts(token):
-                    found.append((start, KINDS.index(kind), end, True))
-                    break
+        # Most texts have no string in a learned format, so places are looked up only if there is one.
+        if any(kind_of(token) is not None for token in set(_TOKEN.findall(text))):
+            for start, end in _free_tokens(text, base):
+                kind = kind_of(text[start:end])
+                if kind is not None:
+                    found.append((start, kind, end, True))
         if text.isascii():
             return [{"kind": KINDS[k], "start": s, "end": e, "learned": more} for s, k, e, more in sorted(found)]
         place, at, points = {}, 0, 0
