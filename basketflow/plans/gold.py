@@ -80,7 +80,9 @@ class GoldTables:
         available = [name.removeprefix("gold.") for name in TABLES]
         for view in [v for v in (*available, "rfm_with_country") if v in query.lower()]:
             getattr(self, view).createOrReplaceTempView(view)
-        plain = re.sub(rf"('(?:[^'\\]|\\.)*')|\bgold\.(?=(?:{'|'.join(available)})\b)", r"\1", query, flags=re.IGNORECASE)
+        text = r"""('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")"""
+        prefix = rf"(?:\bgold|`gold`)\.(?=`?(?:{'|'.join(available)})\b)"
+        plain = re.sub(f"{text}|{prefix}", lambda m: m[1] or "", query, flags=re.IGNORECASE)
         return self.silver.sparkSession.sql(plain)
 
     def tables(self) -> dict[str, DataFrame]:

@@ -9,6 +9,7 @@ use the plan functions directly to change a parameter.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,8 @@ from basketflow.session import ensure_checkpoint_dir
 from basketflow.sources import tables, workbook
 from basketflow.sources.versions import VersionedTables
 
+log = logging.getLogger(__name__)
+
 
 def _new_path(spark: SparkSession, label: str) -> str:
     """An unused path inside the checkpoint folder."""
@@ -274,6 +277,7 @@ def upload_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFram
 def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of all uploads, typed and stored as the bronze table."""
     sheets, rows = upload_tables(spark, folder)
+    log.info("read %d uploaded rows", rows.count())
     return tables.store(ingest.typed_rows(sheets, rows), tables.BRONZE_TABLE)
 
 
@@ -288,8 +292,9 @@ def upload_row_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_merge_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze with every uploaded file's rows replaced, stored as the bronze table."""
     sheets, rows = upload_tables(spark, folder)
-    return ingest.merge_uploads(bronze_lines(spark, folder), sheets, rows)
+    return tables.store(ingest.merge_uploads(bronze_lines(spark, folder), sheets, rows), tables.BRONZE_TABLE)
 
 
 def ingest_restart_pending(spark: SparkSession, folder: str) -> DataFrame:

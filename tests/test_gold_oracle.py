@@ -67,3 +67,9 @@ def test_report_text_keeps_its_literals(spark, tables_small):
     text = "SELECT 'it is gold.dim_date' AS said, count(*) AS days FROM GOLD.dim_date"
     row = queries.gold_sql_report(spark, tables_small, text).first()
     assert row["said"] == "it is gold.dim_date" and row["days"] > 0
+
+
+def test_gold_names_may_be_quoted(spark, tables_small):
+    text = """SELECT 'gold.dim_date' AS a, "gold.dim_date" AS b, count(*) > 0 AS c
+              FROM `gold`.`dim_customer` JOIN gold.`fact_rfm_customer` USING (customer_id)"""
+    assert tuple(queries.gold_sql_report(spark, tables_small, text).first()) == ("gold.dim_date", "gold.dim_date", True)

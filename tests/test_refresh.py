@@ -9,6 +9,7 @@ import pytest
 from basketflow import queries
 from basketflow.operators.ranking import DuplicateEdgesError
 from basketflow.plans import refresh
+from basketflow.plans.silver import SILVER_COLUMNS
 from basketflow.sources import tables
 
 SNAPSHOT = dt.date(2026, 1, 15)
@@ -78,6 +79,12 @@ def test_uploads_bring_tables_to_the_state_of_a_full_refresh(spark, tables_mediu
     expected = _snapshot_of_gold(spark, roots["after"])
     assert _snapshot_of_gold(spark, roots["updated"]) == expected
 
+    silver = [
+        sorted(map(str, spark.read.parquet(tables.table_location(spark, tables.SILVER_TABLE, roots[r])).select(*SILVER_COLUMNS).collect()))
+        for r in ("updated", "after")
+    ]
+    assert silver[0] == silver[1]
+
     def scores(root, prefix):
         table = spark.read.parquet(tables.table_location(spark, "gold.fact_rfm_customer", roots[root])).collect()
         found = {(r["customer_id"], r["monetary"], r["rfm_score"], r["segment"]) for r in table}
