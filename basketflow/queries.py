@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketflow.plans import (
     approx,
     cancellations,
+    cube,
     customers,
     export,
     history,
@@ -340,6 +341,12 @@ def sales_at_time_of_sale(spark: SparkSession, folder: str) -> DataFrame:
     return history.sales_at_time_of_sale(silver, history.store_histories(silver))
 
 
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the sales summary and read every country's and period's figures from it."""
+    g = gold_tables(spark, folder)
+    return cube.sales_cube(cube.store_sales_summary(g.silver, g.dim_customer))
+
+
 def row_audit(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.row_audit(bronze_lines(spark, folder))
 
