@@ -20,6 +20,7 @@ from basketflow.plans import (
     cube,
     customers,
     export,
+    forecasts,
     history,
     ingest,
     learning,
@@ -403,6 +404,14 @@ def churn_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     return scores
 
 
+def forecast_customer_value(spark: SparkSession, folder: str) -> DataFrame:
+    return forecasts.forecast_customer_value(silver_lines(spark, folder))
+
+
+def forecast_product_demand(spark: SparkSession, folder: str) -> DataFrame:
+    return forecasts.forecast_product_demand(silver_lines(spark, folder))
+
+
 def jdbc_export_gold(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
     """Export silver and gold over JDBC; by default to an in-memory database inside this JVM."""
     url = url or f"jdbc:derby:memory:basketflow_{uuid.uuid4().hex};create=true"
