@@ -66,6 +66,18 @@ def _fitted(lessons: DataFrame, inputs: list[str], answer: str, otherwise: str)
     return F.greatest(F.expm1(logged), F.lit(0.0))
 
 
+def _season(monthly: DataFrame, now: int) -> list[float]:
+    """Orders of each calendar month, from January, relative to the mean of the year before ``now``.
+
+    All 1 unless every month of that year had orders.
+    """
+    year = monthly.where(F.col("month").between(now - 12, now - 1)).groupBy(F.col("month") % 12).agg(F.sum("orders"))
+    orders = dict(map(tuple, year.collect()))  # at most twelve rows
+    if len(orders) < 12 or not all(orders.values()):
+        return [1.0] * 12
+    return [12 * orders[m] / sum(orders.values()) for m in range(12)]
+
+
 CUSTOMER_INPUTS = ["orders_1", "orders_3", "orders_6", "orders_12", "orders_all", "spend_all", "since_last", "since_first", "pace"]
 
 
@@ -96,19 +108,29 @@ def forecast_customer_value(silver: DataFrame, cutoff: dt.date = dt.date(2025, 6
     """Orders and spend expected of each earlier customer in the six months from ``cutoff``, beside the real ones.
 
     ``orders_before`` are the orders of the six months before.  With too short
-    a history to learn from, those six months are the forecast.
+    a history to learn from, those six months are the forecast.  Months are
+    learned from as if all were equally busy, and the season is put back into
+    the forecast: otherwise what was learned before a busy season would be
+    expected after it too.
     """
     now = _month_number(cutoff)
     sold = silver.where(F.col("invoicedate").isNotNull()).withColumn("month", month_index(F.col("invoicedate")))
-    monthly = sold.groupBy("customer_id", "month").agg(
-        F.count_distinct("invoice").alias("orders"), F.sum("total_price").alias("spend")
+    monthly = freeze(
+        sold.groupBy("customer_id", "month").agg(
+            F.count_distinct("invoice").alias("orders"), F.sum("total_price").cast("double").alias("spend")
+        ),
+        "customer-months",
     )
-    histories = freeze(_customer_histories(monthly, [now, *[now - n for n in VALUE_LESSONS]]), "customer-histories")
+    season = _season(monthly, now)
+    ahead = sum(season[(now + n) % 12] for n in range(VALUE_MONTHS)) / VALUE_MONTHS
+    busy = F.element_at(F.array(*[F.lit(x) for x in season]), (F.col("month") % 12 + 1).cast("int"))
+    even = monthly.select("customer_id", "month", *[(F.col(c) / busy).alias(c) for c in ("orders", "spend")])
+    histories = freeze(_customer_histories(even, [now, *[now - n for n in VALUE_LESSONS]]), "customer-histories")
     lessons = histories.where(F.col("point") < now)
     forecast = histories.where(F.col("point") == now).select(
         "customer_id",
-        _fitted(lessons, CUSTOMER_INPUTS, "later_orders", "recent_orders").alias("expected_orders"),
-        _fitted(lessons, CUSTOMER_INPUTS, "later_spend", "recent_spend").alias("expected_spend"),
+        (_fitted(lessons, CUSTOMER_INPUTS, "later_orders", "recent_orders") * ahead).alias("expected_orders"),
+        (_fitted(lessons, CUSTOMER_INPUTS, "later_spend", "recent_spend") * ahead).alias("expected_spend"),
     )
     # An order can have lines in two months, so real orders are counted over the whole half-year.
     near = sold.where(F.col("month").between(now - VALUE_MONTHS, now + VALUE_MONTHS - 1))

@@ -19,6 +19,7 @@ from basketflow.plans import (
     cancellations,
     cube,
     customers,
+    erasure,
     export,
     forecasts,
     history,
@@ -326,6 +327,14 @@ def refresh_after_uploads(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.refresh_after_uploads(*upload_tables(spark, folder))
 
 
+def erase_inactive_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Store bronze, silver and gold, then erase long inactive customers from them."""
+    bronze = bronze_lines(spark, folder)
+    tables.write_table(bronze, tables.BRONZE_TABLE)
+    refresh.refresh_all(spark, bronze)
+    return erasure.erase_inactive_customers(spark)
+
+
 def publish_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Publish a version for each day of uploads, below a new folder inside the checkpoint folder."""
     store = VersionedTables(spark, _new_path(spark, "versions"))

@@ -42,6 +42,13 @@ def test_error_is_well_below_that_of_the_last_known_figures(spark, case, tables)
     assert error(forecast) <= 0.75 * error(known)
 
 
+def test_customers_are_also_forecast_well_after_the_busy_season(spark, tables_medium):
+    found = forecasts.forecast_customer_value(queries.silver_lines(spark, tables_medium), dt.date(2024, 12, 1))
+    errors = found.selectExpr(*[f"avg(pow(log1p({c}) - log1p(orders), 2))" for c in ("expected_orders", "orders_before")])
+    ours, known = errors.first()
+    assert ours <= 0.75 * known
+
+
 @pytest.mark.parametrize("case", CASES)
 def test_later_sales_change_no_forecast(spark, tables_small, case):
     forecast, expected, _ = CASES[case]
