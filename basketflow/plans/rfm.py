@@ -47,16 +47,22 @@ def customer_aggregates(silver: DataFrame, group_cols: list[str] | None = None)
     )
 
 
-def with_recency(aggregates: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
+def with_recency(
+    aggregates: DataFrame, group_cols: list[str] | None = None, silver: DataFrame | None = None
+) -> DataFrame:
     """Add ``recency``: whole 24-hour periods from the last purchase to the anchor.
 
     The anchor is the latest purchase of the group plus 24 hours, time of day
-    kept; it is a one-row-per-group aggregate joined back by broadcast.
+    kept; it is a one-row-per-group aggregate joined back by broadcast.  Without
+    groups, pass the ``silver`` lines behind the aggregates: their latest date
+    needs one column of them, where the aggregates would be computed again.
     """
     group_cols = list(group_cols or [])
-    anchor = aggregates.groupBy(*group_cols).agg(
-        dates.add_one_day(F.max("last_purchase")).alias("_anchor")
-    )
+    if silver is None:
+        latest = aggregates.groupBy(*group_cols).agg(F.max("last_purchase").alias("_anchor"))
+    else:
+        latest = silver.agg(F.max("invoicedate").alias("_anchor"))
+    anchor = latest.withColumn("_anchor", dates.add_one_day(F.col("_anchor")))
     if group_cols:
         joined = aggregates.join(F.broadcast(anchor), group_cols)
     else:
@@ -68,7 +74,7 @@ def with_recency(aggregates: DataFrame, group_cols: list[str] | None = None) ->
 
 def customer_metrics(silver: DataFrame) -> DataFrame:
     """customer_id, last_purchase, recency, frequency, monetary for every silver customer."""
-    return with_recency(customer_aggregates(silver)).select(
+    return with_recency(customer_aggregates(silver), silver=silver).select(
         "customer_id", "last_purchase", "recency", "frequency", "monetary"
     )
 
