@@ -1,4 +1,4 @@
-"""Exact global ranks and quantile buckets without a single-task window.
+"""Exact global positions and running sums without a single-task window.
 
 ``Window.orderBy`` with no partition sends every row to one task.  Here a
 global order is split into ranges instead:
@@ -17,17 +17,13 @@ global order is split into ranges instead:
 
 Weighted running sums ("rows with a smaller value" when each row stands for
 many) use a window partitioned by range id over the frozen table instead of
-the index.  Ranks with ties first collapse equal values with a grouped
-count, so a value shared by a third of all rows becomes one row before any
-ordering work, and the rank is joined back by value.
+the index.
 """
 
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
 from decimal import Decimal
-from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -83,8 +79,8 @@ def _ranged(df: DataFrame, order: list[Column], partitions: int | None, split_ti
     return ranged, sort
 
 
-def _offsets(frozen: DataFrame, sizes: dict[str, Column]) -> tuple[DataFrame, dict]:
-    """Per range, the total of each weight over all earlier ranges, and the grand totals.
+def _offsets(frozen: DataFrame, sizes: dict[str, Column]) -> DataFrame:
+    """Per range, the total of each weight over all earlier ranges.
 
     There is one row per range, so the sizes are collected (a bounded,
     partition-count-sized result) and the running totals are added up
@@ -105,7 +101,7 @@ def _offsets(frozen: DataFrame, sizes: dict[str, Column]) -> tuple[DataFrame, di
         f"{name}_offset {per_range.schema[name].dataType.simpleString()}" for name in sizes
     ]
     spark = frozen.sparkSession
-    return spark.createDataFrame(out, ", ".join(fields)), running
+    return spark.createDataFrame(out, ", ".join(fields))
 
 
 def row_positions(
@@ -123,7 +119,7 @@ def row_positions(
     """
     ranged, _ = _ranged(df, _cols(order_cols), partitions, split_ties)
     frozen = freeze(ranged, "positions")
-    offsets, _ = _offsets(frozen, {"rows": F.count(F.lit(1))})
+    offsets = _offsets(frozen, {"rows": F.count(F.lit(1))})
     result = frozen.join(F.broadcast(offsets), _RANGE).withColumn(
         out, (F.col("rows_offset") + F.col(_INDEX) + 1).cast("long")
     )
@@ -146,24 +142,12 @@ def prefix_sums(
     maps further output names to weights, summed in the same pass.  Integer
     weights give long sums; decimal weights give exact decimal sums.
     """
-    return _prefix_sums(df, order_cols, out, weight, partitions, extra)[0]
-
-
-def _prefix_sums(
-    df: DataFrame,
-    order_cols: list,
-    out: str,
-    weight: str | None = None,
-    partitions: int | None = None,
-    extra: dict[str, str | None] | None = None,
-) -> tuple[DataFrame, int | None]:
-    """``prefix_sums`` that also returns the number of rows when it is known."""
     outputs = {out: weight, **(extra or {})}
     if all(w is None for w in outputs.values()):
         ranked = row_positions(df, order_cols, "_bf_pos", partitions=partitions)
         for name in outputs:
             ranked = ranked.withColumn(name, F.col("_bf_pos") - 1)
-        return ranked.drop("_bf_pos"), None
+        return ranked.drop("_bf_pos")
     order = _cols(order_cols)
     weights = {f"_bf_w{i}": (F.lit(1).cast("long") if w is None else F.col(w)) for i, w in enumerate(outputs.values())}
     with_weights = df
@@ -171,7 +155,7 @@ def _prefix_sums(
         with_weights = with_weights.withColumn(name, w)
     ranged, sort = _ranged(with_weights, order, partitions, split_ties=False)
     frozen = freeze(ranged, "prefix")
-    offsets, totals = _offsets(frozen, {w: F.sum(w) for w in weights} | {"_bf_rows": F.count(F.lit(1))})
+    offsets = _offsets(frozen, {w: F.sum(w) for w in weights})
     within = Window.partitionBy(_RANGE).orderBy(_INDEX).rowsBetween(Window.unboundedPreceding, -1)
     result = frozen
     for w in weights:
@@ -180,8 +164,8 @@ def _prefix_sums(
     for (name, given), w in zip(outputs.items(), weights):
         total = F.col(f"{w}_offset") + F.col(f"{w}_within")
         result = result.withColumn(name, total if given is not None else total.cast("long"))
-    drop = [_RANGE, _INDEX, "_bf_rows_offset"] + [c for w in weights for c in (w, f"{w}_offset", f"{w}_within")]
-    return result.drop(*drop), totals["_bf_rows"]
+    drop = [_RANGE, _INDEX] + [c for w in weights for c in (w, f"{w}_offset", f"{w}_within")]
+    return result.drop(*drop)
 
 
 def group_positions(
@@ -236,131 +220,3 @@ def sized_join(df: DataFrame, other: DataFrame, on, how: str = "inner", rows: in
         rows = other.count()
     right = F.broadcast(other) if rows <= BROADCAST_LOOKUP_ROWS else other
     return df.join(right, on, how)
-
-
-@dataclass
-class ValueRanks:
-    """Ranks of the non-NULL values of one column, per group.
-
-    ``table`` holds one row per (group, value) with ``count`` (rows having it)
-    and ``before`` (rows of the group with a smaller value).
-    """
-
-    table: DataFrame
-    group_cols: list[str]
-    value_col: str
-    distinct_rows: int
-
-
-def value_ranks(df: DataFrame, value_col: str, group_cols: list[str] | None = None) -> ValueRanks:
-    """Count each distinct value per group and how many rows of the group lie below it."""
-    group_cols = list(group_cols or [])
-    counts = (
-        df.where(F.col(value_col).isNotNull())
-        .groupBy(*group_cols, value_col)
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
-    ranked, rows = _prefix_sums(counts, [*group_cols, value_col], "_bf_global", weight="count")
-    if group_cols:
-        starts = ranked.groupBy(*group_cols).agg(F.min("_bf_global").alias("_bf_start"))
-        ranked = join_lookup(ranked, starts, group_cols).withColumn(
-            "before", F.col("_bf_global") - F.col("_bf_start")
-        ).drop("_bf_global", "_bf_start")
-    else:
-        ranked = ranked.withColumnRenamed("_bf_global", "before")
-    # The rank table is read several times (edge checks, one lookup per
-    # metric), so it is written once instead of re-running its window.
-    return ValueRanks(freeze(ranked, "value-ranks"), group_cols, value_col, rows)
-
-
-def attach_min_rank(df: DataFrame, ranks: ValueRanks, out: str) -> DataFrame:
-    """Add ``out`` = 1 + rows of the group with a smaller value; NULL for a NULL value."""
-    lookup = ranks.table.select(
-        *ranks.group_cols, ranks.value_col, (F.col("before") + 1).alias(out)
-    )
-    return join_lookup(df, lookup, [*ranks.group_cols, ranks.value_col], ranks.distinct_rows)
-
-
-def quantile_bucket(rank: Column, n: Column, q: int = 5) -> Column:
-    """Bucket 1..q of 1-based ``rank`` among ``n`` rows, as equal-frequency quantile bins do.
-
-    Equals ``max(1, ceil(q * (rank - 1) / (n - 1)))``: the bins are cut at the
-    linearly interpolated 0, 1/q, ..., 100% quantiles, right-closed, the first
-    including the minimum, and ties share the bin of their lowest rank.  With
-    ``n == 1`` the single row gets bucket 1.
-    """
-    safe_n = F.when(n > 1, n - 1).otherwise(F.lit(1))
-    raw = (F.lit(q) * (rank - 1) + safe_n - 1).cast("long") / safe_n
-    return F.greatest(F.lit(1), F.floor(raw)).cast("long")
-
-
-def _exact(value) -> Fraction:
-    if isinstance(value, Decimal):
-        return Fraction(value)
-    if isinstance(value, float):
-        return Fraction(Decimal(repr(value)))
-    return Fraction(value)
-
-
-def duplicate_edge_groups(
-    ranks: ValueRanks, group_sizes: DataFrame, q: int = 5
-) -> set[tuple]:
-    """Groups whose q + 1 interpolated quantile edges are not all distinct, or with n < 2.
-
-    ``group_sizes`` has the group columns and ``n`` (non-NULL values); it has
-    one row per group, so it is collected.  Edge k lies at 0-based position
-    k * (n - 1) / q of the sorted values; only the at most 2 * (q + 1) values
-    around those positions are fetched per group, in one join against the
-    rank table, and the edges are compared as exact fractions, so float noise
-    cannot hide a tie.
-    """
-    g = ranks.group_cols
-    sizes = {tuple(r[c] for c in g): r["n"] for r in group_sizes.collect()}
-    bad = {key for key, n in sizes.items() if n < 2}
-    wanted = []
-    for key, n in sizes.items():
-        if n < 2:
-            continue
-        for k in range(q + 1):
-            lo = (k * (n - 1)) // q
-            wanted.extend((*key, lo + step) for step in (0, 1) if lo + step < n)
-    if not wanted:
-        return bad
-    names = [f"_bf_g{i}" for i in range(len(g))]
-    schema = group_sizes.select(*g).schema
-    fields = [f"{n} {schema[c].dataType.simpleString()}" for n, c in zip(names, g)] + ["pos long"]
-    spark = group_sizes.sparkSession
-    positions = spark.createDataFrame(wanted, ", ".join(fields))
-    t = ranks.table
-    cond = (t["before"] <= positions["pos"]) & (positions["pos"] < t["before"] + t["count"])
-    for n, c in zip(names, g):
-        cond = cond & t[c].eqNullSafe(positions[n])
-    hits = (
-        F.broadcast(positions)
-        .join(t, cond, "inner")
-        .select(*[F.col(n).alias(c) for n, c in zip(names, g)], "pos", F.col(ranks.value_col).alias("v"))
-        .collect()
-    )
-    values: dict[tuple, dict[int, object]] = {}
-    for row in hits:
-        values.setdefault(tuple(row[c] for c in g), {})[row["pos"]] = row["v"]
-    for key, n in sizes.items():
-        if n < 2:
-            continue
-        vals = values.get(key, {})
-        edges = []
-        for k in range(q + 1):
-            lo_pos, rem = divmod(k * (n - 1), q)
-            v_lo = _exact(vals[lo_pos])
-            if rem:
-                v_hi = _exact(vals[lo_pos + 1])
-                edges.append(v_lo + (v_hi - v_lo) * Fraction(rem, q))
-            else:
-                edges.append(v_lo)
-        if any(a == b for a, b in zip(edges, edges[1:])):
-            bad.add(key)
-    return bad
-
-
-class DuplicateEdgesError(ValueError):
-    """Quantile scoring is undefined: fewer than two values, or two equal bin edges."""

@@ -2,34 +2,29 @@
 
 Metrics come from one grouped aggregation of silver lines by customer.  The
 distinct-invoice count is bucketed by invoice hash (``operators.skew``), so a
-customer holding a tenth of all lines is spread over many tasks.  Scores need exact global ranks, which ``operators.ranking``
-computes without funnelling the customers through one task.
+customer holding a tenth of all lines is spread over many tasks.  Scores compare
+each customer with the exact quintile edges of all, which ``operators.quantiles``
+finds without sorting the customers.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.functions import dates
 from basketflow.functions.segments import rfm_code, segment_label
-from basketflow.operators import ranking
-from basketflow.operators.ranking import DuplicateEdgesError
+from basketflow.operators import quantiles, ranking
+from basketflow.operators.quantiles import DuplicateEdgesError
 from basketflow.operators.skew import grouped_distinct
 from basketflow.session import ensure_checkpoint_dir
 
 QUINTILES = 5
-_METRIC = "_bf_metric"
-_VALUE = "_bf_value"
-
-
-def _attach_rank(df: DataFrame, ranks: ranking.ValueRanks, group_cols: list[str], metric: str, out: str) -> DataFrame:
-    """Add ``out`` = 1 + customers of the group with a smaller ``metric``; NULL for NULL."""
-    lookup = ranks.table.where(F.col(_METRIC) == F.lit(metric)).select(
-        *group_cols, F.col(_VALUE).alias("_bf_key"), (F.col("before") + 1).alias(out)
-    )
-    keyed = df.withColumn("_bf_key", F.col(metric).cast("decimal(38,4)"))
-    return ranking.join_lookup(keyed, lookup, [*group_cols, "_bf_key"], ranks.distinct_rows).drop("_bf_key")
+# Orders customers by frequency, then id: ids take up less than this distance between two frequencies.
+FREQUENCY_STEP = Decimal(2 * 10**19)
+SCORED = ("recency", "frequency", "monetary")
 
 
 def customer_aggregates(silver: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
@@ -105,65 +100,38 @@ def score_metrics(
     ensure_checkpoint_dir(spark)
     base = ranking.freeze(metrics, "metrics")
 
-    sizes = base.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.count("recency").alias("_n_recency"),
-    )
-    # Recency and monetary are ranked in one pass over a stacked
-    # (metric, value) table; each metric is its own ranking group.
-    stacked = base.select(
-        *group_cols, F.lit("recency").alias(_METRIC), F.col("recency").cast("decimal(38,4)").alias(_VALUE)
-    ).unionByName(
-        base.select(*group_cols, F.lit("monetary").alias(_METRIC), F.col("monetary").cast("decimal(38,4)").alias(_VALUE))
-    )
-    ranks = ranking.value_ranks(stacked, _VALUE, [*group_cols, _METRIC])
-
-    if on_duplicate_edges != "allow":
-        metric_sizes = sizes.select(*group_cols, F.lit("recency").alias(_METRIC), F.col("_n_recency").alias("n")).unionByName(
-            sizes.select(*group_cols, F.lit("monetary").alias(_METRIC), F.col("_n").alias("n"))
+    place = F.col("frequency").cast("decimal(15,0)") * F.lit(FREQUENCY_STEP) + F.col("customer_id").cast("decimal(20,0)")
+    values = {"recency": F.col("recency"), "frequency": place, "monetary": F.col("monetary")}
+    values = {name: value.cast(quantiles.VALUE_TYPE) for name, value in values.items()}
+    pairs = F.array(*[F.struct(F.lit(name).alias("metric"), value.alias("value")) for name, value in values.items()])
+    edges = quantiles.quantile_edges(base.select(*group_cols, F.inline(pairs)), "value", [*group_cols, "metric"], q)
+
+    groups = {key[:-1] for key in edges}
+    tied = {key[:-1] for key, e in edges.items() if not e.distinct}
+    if tied and on_duplicate_edges == "raise":
+        raise DuplicateEdgesError(
+            "cannot score: fewer than two customers or duplicate quantile edges"
+            + (f" in groups {sorted(tied, key=str)[:10]}" if group_cols else "")
         )
-        bad = {key[:-1] for key in ranking.duplicate_edge_groups(ranks, metric_sizes, q)}
-        if bad:
-            if on_duplicate_edges == "raise":
-                raise DuplicateEdgesError(
-                    "cannot score: fewer than two customers or duplicate quantile edges"
-                    + (f" in groups {sorted(bad, key=str)[:10]}" if group_cols else "")
-                )
-            bad_rows = spark.createDataFrame(
-                [tuple(b) for b in bad], base.select(*group_cols).schema
-            )
-            base = base.join(F.broadcast(bad_rows), group_cols, "left_anti")
-            sizes = sizes.join(F.broadcast(bad_rows), group_cols, "left_anti")
-
-    scored = ranking.group_positions(
-        base, group_cols, [F.col("frequency"), F.col("customer_id")], out="_f_pos"
+    if on_duplicate_edges == "drop":
+        groups -= tied
+    # One row per group: the cuts of its three metrics.
+    columns = [f"`_{c}` {base.schema[c].dataType.simpleString()}" for c in group_cols]
+    columns += [f"_{name}_cuts array<{quantiles.VALUE_TYPE}>" for name in SCORED]
+    cuts = spark.createDataFrame(
+        [(*key, *[edges[*key, name].cuts for name in SCORED]) for key in groups], ", ".join(columns)
     )
-    scored = _attach_rank(scored, ranks, group_cols, "recency", "_r_rank")
-    scored = _attach_rank(scored, ranks, group_cols, "monetary", "_m_rank")
-    if group_cols:
-        scored = scored.join(F.broadcast(sizes), group_cols)
-    else:
-        scored = scored.crossJoin(F.broadcast(sizes))
-
-    n = F.col("_n")
-    r_score = F.when(
-        F.col("_r_rank").isNotNull(),
-        F.lit(q + 1) - ranking.quantile_bucket(F.col("_r_rank"), F.col("_n_recency"), q),
-    ).cast("long")
-    f_score = ranking.quantile_bucket(F.col("_f_pos"), n, q)
-    m_score = ranking.quantile_bucket(F.col("_m_rank"), n, q)
+    same_group = F.lit(True)
+    for c in group_cols:
+        same_group = same_group & base[c].eqNullSafe(cuts[f"_{c}"])
+    bucket = {name: quantiles.bucket(value, F.col(f"_{name}_cuts"), q) for name, value in values.items()}
+    r_score = F.when(F.col("recency").isNotNull(), F.lit(q + 1) - bucket["recency"]).cast("long")
+    scores = F.col("recency_score"), F.col("frequency_score"), F.col("monetary_score")
     return (
-        scored.withColumn("recency_score", r_score)
-        .withColumn("frequency_score", f_score)
-        .withColumn("monetary_score", m_score)
-        .withColumn(
-            "rfm_score", rfm_code(F.col("recency_score"), F.col("frequency_score"), F.col("monetary_score"))
-        )
-        .withColumn(
-            "segment",
-            segment_label(F.col("recency_score"), F.col("frequency_score"), F.col("monetary_score")),
-        )
-        .drop("_f_pos", "_r_rank", "_m_rank", "_n", "_n_recency")
+        base.join(F.broadcast(cuts), same_group)
+        .withColumns({"recency_score": r_score, "frequency_score": bucket["frequency"], "monetary_score": bucket["monetary"]})
+        .withColumns({"rfm_score": rfm_code(*scores), "segment": segment_label(*scores)})
+        .drop(*cuts.columns)
     )
 
 

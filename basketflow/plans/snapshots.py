@@ -15,7 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketflow.operators.ranking import DuplicateEdgesError, freeze
+from basketflow.operators.quantiles import DuplicateEdgesError
+from basketflow.operators.ranking import freeze
 from basketflow.operators.skew import grouped_distinct
 from basketflow.plans import rfm
 

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from basketflow import queries
-from basketflow.operators.ranking import DuplicateEdgesError
+from basketflow.operators.quantiles import DuplicateEdgesError
 from basketflow.plans import refresh
 from basketflow.plans.silver import SILVER_COLUMNS
 from basketflow.sources import tables
