@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from basketflow import schemas
 from basketflow.operators.ranking import freeze
+from basketflow.operators.repeats import each_once
 from basketflow.plans import ingest
 from basketflow.plans.rfm import CUSTOMER_METRICS_SQL
 from basketflow.plans.silver import clean_lines, with_silver
@@ -48,8 +49,8 @@ def _totals(spark: SparkSession, path: str) -> DataFrame:
 def start_metrics(bronze: DataFrame, path: str) -> None:
     """Store totals and metrics of ``bronze``, each workbook row once, below the new folder ``path``."""
     spark = bronze.sparkSession
-    lines = clean_lines(bronze.dropDuplicates(["source_file", "sheet", "row_num"]))
-    _invoice_totals(lines).write.partitionBy("source_file").parquet(f"{path}/totals")
+    lines = clean_lines(each_once(bronze, ingest.LINEAGE))
+    _invoice_totals(lines).hint("rebalance", "source_file").write.partitionBy("source_file").parquet(f"{path}/totals")
     write_batch_folder(f"{path}/metrics", _metrics(_totals(spark, path)), -1)
 
 
@@ -57,7 +58,7 @@ def _apply(batch: DataFrame, batch_id: int, path: str) -> None:
     spark = batch.sparkSession
     batch.where("sheet is not null").select("sheet.*").write.mode("append").parquet(f"{path}/sheets")
     rows = batch.where("row is not null").select("row.*")
-    rows.write.mode("append").partitionBy("sheet_id").parquet(f"{path}/rows")
+    rows.hint("rebalance", "sheet_id").write.mode("append").partitionBy("sheet_id").parquet(f"{path}/rows")
 
     sheets = spark.read.schema(schemas.UPLOAD_SHEETS).parquet(f"{path}/sheets").dropDuplicates(["sheet_id"])
     arrived = batch.select(F.coalesce("sheet.sheet_id", "row.sheet_id").alias("sheet_id")).distinct()
