@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketflow.functions.dates import month_start
+from basketflow.operators.repeats import possibly_repeated
 from basketflow.operators.skew import grouped_distinct
 
 DUPLICATE_KEY = [
@@ -54,7 +55,11 @@ def column_profile(bronze: DataFrame) -> DataFrame:
 def duplicate_lines(bronze: DataFrame) -> DataFrame:
     """Groups of bronze lines equal in file and all values, with copies and distinct positions."""
     grouped = grouped_distinct(
-        bronze, DUPLICATE_KEY, F.struct("sheet", "row_num"), "positions", [("copies", "count", F.lit(1))]
+        possibly_repeated(bronze, DUPLICATE_KEY),
+        DUPLICATE_KEY,
+        F.struct("sheet", "row_num"),
+        "positions",
+        [("copies", "count", F.lit(1))],
     )
     return grouped.where(F.col("copies") > 1).select(
         *DUPLICATE_KEY, F.col("copies").cast("long"), "positions"
