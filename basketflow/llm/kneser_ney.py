@@ -28,12 +28,9 @@ from pyspark.sql import functions as F
 
 from basketflow.llm.grams import TABLE_GRAMS, GramCounts, gram_lists, gram_table, most_frequent
 from basketflow.llm.text import batches, texts
-from basketflow.operators.ranking import freeze
+from basketflow.operators.ranking import freeze, sized_join
 
 ORDER = 5
-# At most this many good documents teach the model or set the limits, chosen by a
-# hash of their ids; they are a fixed-size list of ids and so can be broadcast.
-TRAINING_DOCUMENTS = 50_000
 # One in so many good texts is not counted but sets what is normal for its
 # language.  Where that leaves fewer texts than the second number, half are held
 # out, and how far texts may lie from their median comes from all languages.
@@ -47,11 +44,11 @@ TOLERANCE = 0.15
 ACCEPTED = 0.99
 
 
-def good_ids(labels: DataFrame, documents: int = TRAINING_DOCUMENTS) -> DataFrame:
-    """``doc_id, trusted`` of up to ``documents`` rows labelled good; toxic ones are not trusted."""
+def good_ids(labels: DataFrame) -> DataFrame:
+    """``doc_id, trusted`` of all documents labelled good; toxic ones are not trusted."""
     good = labels.where((F.col("quality") == 1) & F.col("doc_id").isNotNull())
     trusted = F.min(F.coalesce("toxic", F.lit(0))) == 0
-    return good.groupBy("doc_id").agg(trusted.alias("trusted")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
+    return good.groupBy("doc_id").agg(trusted.alias("trusted"))
 
 
 def _count(docs: DataFrame, order: int) -> DataFrame:
@@ -138,13 +135,14 @@ def score_quality(docs: DataFrame, labels: DataFrame, order: int = ORDER, fence:
     Other columns are ignored; repeated rows score alike.
     """
     good = freeze(good_ids(labels), "good-texts")
-    per_language = docs.select("doc_id", "lang").join(F.broadcast(good), "doc_id").groupBy("lang")
+    n_good = good.count()
+    per_language = sized_join(docs.select("doc_id", "lang"), good, "doc_id", rows=n_good).groupBy("lang")
     small = per_language.agg(F.count_distinct("doc_id").alias("good")).where(F.col("good") < HELD_OUT * LEAST_HELD)
     small = F.broadcast(small.select(F.col("lang").alias("small_lang"), F.lit(2).alias("one_in")))
     # Copies share a key, so a text is held out with all its copies.
+    keyed = docs.select("doc_id", "text", "lang", F.xxhash64("text").alias("key"))
     marked = (
-        docs.select("doc_id", "text", "lang", F.xxhash64("text").alias("key"))
-        .join(F.broadcast(good), "doc_id", "left")
+        sized_join(keyed, good, "doc_id", "left", n_good)
         .join(small, F.col("lang").eqNullSafe(F.col("small_lang")), "left")
         .withColumn(
             "held", F.col("trusted").isNotNull() & (F.pmod("key", F.coalesce("one_in", F.lit(HELD_OUT))) == 0)

@@ -81,3 +81,8 @@ def test_without_labels_or_rows_nothing_is_rejected(spark):
     docs = documents(spark, [prose(1, 50), noise(1), None])
     assert [r.kept for r in kneser_ney.score_quality(docs, none).collect()] == [True] * 3
     assert kneser_ney.score_quality(spark.createDataFrame([], SCHEMA), none).count() == 0
+
+
+def test_every_good_document_counts(spark):
+    labels = spark.range(60_000).selectExpr("id AS doc_id", "1 AS quality", "0 AS toxic")
+    assert kneser_ney.good_ids(labels).count() == 60_000
