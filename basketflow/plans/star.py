@@ -98,17 +98,17 @@ def number_lines(silver: DataFrame) -> DataFrame:
 def fact_order_line(silver: DataFrame, products: DataFrame, dates_dim: DataFrame) -> DataFrame:
     """One keyed row per silver line with product and date surrogate keys and a dense line id.
 
-    The date dimension is one row per day and is broadcast; the product
-    dimension is left to AQE, which broadcasts it while it is small and
-    otherwise shuffles.
+    The date dimension is one row per day and is broadcast.  So is the product
+    dimension up to a bounded number of rows: lines of a best-selling product
+    then stay where they are, instead of meeting in one task.
     """
     # Numbering sorts and stores the lines, so columns that the fact lacks go first.
     lines = number_lines(silver.drop("description", "country"))
     product_keys = products.select(F.col("stock_code").alias("stockcode"), "product_id")
     date_keys = dates_dim.select(F.col("full_date").alias("_day"), F.col("date_id").alias("invoice_date_id"))
     return (
-        lines.join(product_keys, "stockcode", "left")
-        .join(F.broadcast(date_keys), F.to_date(lines["invoicedate"]) == F.col("_day"), "left")
+        ranking.join_lookup(lines, product_keys, ["stockcode"], null_safe=False)
+        .join(F.broadcast(date_keys), F.to_date("invoicedate") == F.col("_day"), "left")
         .select(
             F.col("order_line_id").cast("long"),
             F.col("invoice").alias("invoice_no"),
