@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketflow.operators import ranking
 from basketflow.plans import rfm, star
 
 TABLES = ("gold.dim_customer", "gold.dim_product", "gold.dim_date", "gold.fact_order_line", "gold.fact_rfm_customer")
@@ -76,10 +77,16 @@ class GoldTables:
 
         Only the tables that the text names are built.  They are temporary
         views, which have no database, so the ``gold.`` before them goes.
+
+        Order lines are joined to the other tables by hashing those, never by
+        sorting the lines: one customer may hold a tenth of them.
         """
         available = [name.removeprefix("gold.") for name in TABLES]
         for view in [v for v in (*available, "rfm_with_country") if v in query.lower()]:
-            getattr(self, view).createOrReplaceTempView(view)
+            table = getattr(self, view)
+            if view != "fact_order_line":
+                table = table.hint("broadcast" if table.count() <= ranking.BROADCAST_LOOKUP_ROWS else "shuffle_hash")
+            table.createOrReplaceTempView(view)
         text = r"""('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")"""
         prefix = rf"(?:\bgold|`gold`)\.(?=`?(?:{'|'.join(available)})\b)"
         plain = re.sub(f"{text}|{prefix}", lambda m: m[1] or "", query, flags=re.IGNORECASE)
