@@ -13,8 +13,10 @@ than long ones.  So a document's excess over its language's median is scaled
 by the square root of its length, and the language's quartiles set how far
 above it may lie.  Median and quartiles come from different texts labelled good
 that the model has not counted: neither poor texts nor copies move them,
-however many there are.  Toxic texts teach the model nothing, but good ones
-help to set what is normal, as only quality is judged here.
+however many there are.  A language without such texts is judged by all its
+different texts, where only a minority can stand out.  Toxic texts teach the
+model nothing, but good ones help to set what is normal, as only quality is
+judged here.
 """
 
 from __future__ import annotations
@@ -129,10 +131,10 @@ def score_quality(docs: DataFrame, labels: DataFrame, order: int = ORDER, fence:
 
     ``labels`` (``doc_id, quality, toxic``) names the trusted documents.
     ``highest`` is the perplexity accepted for the document's language and
-    length.  Null texts count as empty.  Texts without bytes, and corpora or
-    languages without good texts to compare with, give no grounds to reject
-    anything.  Documents without a language form a language of their own.
-    Other columns are ignored; repeated rows score alike.
+    length.  Null texts count as empty.  Texts without bytes, and corpora
+    without good texts to learn from, give no grounds to reject anything.
+    Documents without a language form a language of their own.  Other columns
+    are ignored; repeated rows score alike.
     """
     good = freeze(good_ids(labels), "good-texts")
     n_good = good.count()
@@ -192,7 +194,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, order: int = ORDER, fence:
         .agg(F.max("held").alias("held"), F.min("n_bytes").alias("n_bytes"), F.min("rate").alias("rate")),
         "quality-texts",
     )
-    normal = different.where("held")
+    known = different.groupBy(F.col("lang").alias("known_lang")).agg(F.max("held").alias("known"))
+    normal = different.join(F.broadcast(known), F.col("lang").eqNullSafe(F.col("known_lang"))).where("held or not known")
     median = normal.groupBy("lang").agg(F.percentile_approx("rate", 0.5, 10_000).alias("median"))
     scale = F.sqrt(F.greatest("n_bytes", F.lit(1)).cast("double"))
     off = (F.col("rate") - F.col("median")) * scale
@@ -202,13 +205,16 @@ def score_quality(docs: DataFrame, labels: DataFrame, order: int = ORDER, fence:
         own = F.broadcast(median.withColumnRenamed("lang", "own_lang"))
         return rows.join(own, rows["lang"].eqNullSafe(own["own_lang"]), "left").drop("own_lang")
 
-    offs = freeze(with_median(normal.select("lang", "n_bytes", "rate")).select("lang", off.alias("off")), "normal-texts")
+    offs = with_median(normal.select("lang", "held", "n_bytes", "rate")).select("lang", "held", off.alias("off"))
+    offs = freeze(offs, "normal-texts")
     quartiles = F.percentile_approx("off", [0.25, 0.75, ACCEPTED], 10_000)
-    everywhere = offs.agg(quartiles.alias("all_q"))
-    own = offs.groupBy("lang").agg(quartiles.alias("own_q"), F.count(F.lit(1)).alias("texts"))
-    q = F.when(F.col("texts") >= LEAST_HELD, F.col("own_q")).otherwise(F.col("all_q"))
+    everywhere = offs.where("held").agg(quartiles.alias("all_q"))
+    own = offs.groupBy("lang").agg(
+        quartiles.alias("own_q"), F.count(F.lit(1)).alias("texts"), F.max("held").alias("known")
+    )
+    q = F.when(~F.col("known") | (F.col("texts") >= LEAST_HELD), F.col("own_q")).otherwise(F.col("all_q"))
     quartiles = own.crossJoin(F.broadcast(everywhere)).select(
-        F.col("lang").alias("q_lang"), q[0].alias("q1"), q[1].alias("q3"), q[2].alias("top")
+        F.col("lang").alias("q_lang"), q[0].alias("q1"), q[1].alias("q3"), F.when(F.col("known"), q[2]).alias("top")
     )
     spread = F.col("q3") - F.col("q1")
     taught = F.lit(grams.where("n > 0").limit(1).count() > 0)

@@ -56,6 +56,14 @@ def test_junk_of_a_small_language_goes(spark):
     assert kept.issuperset(range(1001, 1013)) and not kept & set(range(1013, 1073))
 
 
+def test_junk_of_a_language_without_good_texts_goes(spark):
+    texts = [prose(i, 60 + i % 90) for i in range(200)] + [noise(i) for i in range(20)]
+    docs = documents(spark, texts, langs=("en", "fy"))
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(2, 201, 2)], "doc_id long, quality int, toxic int")
+    kept = {r.doc_id for r in kneser_ney.score_quality(docs, labels).collect() if r.kept}
+    assert not kept & set(range(201, 221)) and len(kept) >= 0.98 * 200
+
+
 def test_rare_grams_score_alike_by_join(corpus, monkeypatch):
     docs, labels = corpus
     want = {r.doc_id: r.perplexity for r in kneser_ney.score_quality(docs, labels).collect()}
